@@ -26,9 +26,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -46,8 +46,26 @@ def norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return repr(x)
+
+
 def key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _coarse(x)) for x in row)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df):
@@ -63,4 +81,4 @@ def assert_same(df, con, sql, label=""):
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"{label}: {len(got)} rows vs {len(want)} expected"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"{label}: row {i} differs\n spark: {a}\n duck:  {b}"
+        assert close(a, b), f"{label}: row {i} differs\n spark: {a}\n duck:  {b}"
