@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.parse import source_month
 from fareline.operators import normalize, rollups
+from fareline.plans import oracle_sql as q
 from fareline.plans.common import raw
 from fareline.session import new_work_dir
 from fareline.sources.writers import read_trips, write_daily, write_trips
@@ -65,3 +66,8 @@ def import_green_feed(spark: SparkSession, root: str) -> DataFrame:
 def import_fhv_feed(spark: SparkSession, root: str) -> DataFrame:
     """Load every FHV source month; returns the written FHV trips."""
     return import_feed_job(spark, root, "fhv")
+
+
+IMPORT_YELLOW_FEED_SQL = q.with_canonical("SELECT * FROM canonical_trips WHERE cab_type = 'yellow'")
+IMPORT_GREEN_FEED_SQL = q.with_canonical("SELECT * FROM canonical_trips WHERE cab_type = 'green'")
+IMPORT_FHV_FEED_SQL = q.with_canonical("SELECT * FROM canonical_trips WHERE cab_type = 'fhv'")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,5 +97,6 @@ def sql_query_endpoint(spark: SparkSession, root: str, sql: str = DEFAULT_DASHBO
     """Answer parameterized dashboard SQL over the named rollup views."""
     register_rollups(spark, root)
     bound = dict(DEFAULT_ARGS if args is None else args)
-    bound = {k: (F.lit(v).cast("date") if k in ("start", "end") else v) for k, v in bound.items()}
+    bound = {k: (datetime.date.fromisoformat(v) if k in ("start", "end") and isinstance(v, str)
+                 else v) for k, v in bound.items()}
     return run_sql(spark, sql, bound)
