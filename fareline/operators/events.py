@@ -8,16 +8,22 @@ dropped: they open another window for the same key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fareline import schemas
 from fareline.functions.parse import parse_time
 
+# Python workers receive this module's functions by value, so executors need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW_SECONDS = 60
 KEY = ["cab_type", "tpep_pickup_datetime", "pickup_location_id"]
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fareline import schemas
 from fareline.operators import events
 
+# Python workers receive this module's functions by value, so executors need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUT_SCHEMA = ("cab_type string, minute_us long, pickup_location_id int, "
               "window_open_us long, trips long")
 STATE_SCHEMA = "open_us long, trips long"
