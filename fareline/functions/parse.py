@@ -10,26 +10,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-WHOLE_SHAPE = r"^[+-]?\d+$"
 MONTH_IN_NAME = r"(\d{4}-\d{2})"
+# White space removed around raw values: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip(c: Column) -> Column:
     """Remove outer white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_time(c: Column, trim: bool = True) -> Column:
     """A real calendar time written ``yyyy-MM-dd HH:mm:ss``, else NULL.
 
-    The shape test rejects other layouts (``T`` separators, US dates, extra
-    digits); the strict parser rejects impossible dates such as February 31
-    or hour 24.  Read as wall time in the session zone, which jobs pin to UTC.
+    The strict parser demands two-digit fields and rejects impossible dates
+    such as February 31 or hour 24; with the length fixed at 19 characters it
+    also rejects other layouts (``T`` separators, US dates, extra digits or
+    fractions).  Read as wall time in the session zone, which jobs pin to UTC.
     """
     t = strip(c) if trim else c
-    return F.when(t.rlike(TIME_SHAPE), F.try_to_timestamp(t, F.lit(TIME_FORMAT)))
+    return F.when(F.length(t) == 19, F.try_to_timestamp(t, F.lit(TIME_FORMAT)))
 
 
 def parse_number(c: Column) -> Column:
@@ -39,9 +41,12 @@ def parse_number(c: Column) -> Column:
 
 
 def parse_whole(c: Column, type_name: str) -> Column:
-    """A whole number written as text that fits ``type_name``, else NULL."""
-    t = strip(c)
-    return F.when(t.rlike(WHOLE_SHAPE), t.try_cast(type_name))
+    """A whole number written as text that fits ``type_name``, else NULL.
+
+    An integral cast accepts only an optional sign and ASCII digits, so
+    ``1.0``, ``1e2`` or ``NA`` give NULL.
+    """
+    return strip(c).try_cast(type_name)
 
 
 def source_month(source_file: Column) -> Column:

@@ -133,13 +133,17 @@ def _edges(ring: Column) -> Column:
 
 def strictly_contains(rings: Column, px: Column, py: Column) -> Column:
     """True when the point is inside the part: an odd number of ray crossings
-    over all its rings (outer ring and holes) and on none of its edges."""
+    over all its rings (outer ring and holes) and on none of its edges.
+
+    The edge test runs only for points the crossing count puts inside, which
+    is rarely more than one candidate part per point.
+    """
     crossings = F.aggregate(rings, F.lit(0), lambda acc, ring: acc + F.aggregate(
         _edges(ring), F.lit(0),
         lambda n, i: n + F.when(_edge_terms(ring, px, py, i)[0], 1).otherwise(0)))
     touches = F.exists(rings, lambda ring: F.exists(
         _edges(ring), lambda i: _edge_terms(ring, px, py, i)[1]))
-    return (crossings % 2 == 1) & ~touches
+    return F.when(crossings % 2 == 1, ~touches).otherwise(F.lit(False))
 
 
 def zone_of(cands: Column, px: Column, py: Column) -> Column:

@@ -19,11 +19,11 @@ from fareline.operators import events
 # no copy of the package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUT_SCHEMA = ("cab_type string, minute_us long, pickup_location_id int, "
+OUT_SCHEMA = ("cab_type string, pickup_location_id int, minute_us long, "
               "window_open_us long, trips long")
-STATE_SCHEMA = "open_us long, trips long"
+STATE_SCHEMA = "minute_us array<long>, open_us array<long>, trips array<long>"
 WIDTH_US = events.WINDOW_SECONDS * 1_000_000
-_COLS = ["cab_type", "minute_us", "pickup_location_id", "window_open_us", "trips"]
+_COLS = ["cab_type", "pickup_location_id", "minute_us", "window_open_us", "trips"]
 
 
 def read_stream_records(spark: SparkSession, source: str, glob: str | None = None,
@@ -37,52 +37,79 @@ def read_stream_records(spark: SparkSession, source: str, glob: str | None = Non
     return reader.parquet(source)
 
 
-def _windows_frame(rows: list) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=_COLS).astype(
-        {"minute_us": "int64", "window_open_us": "int64", "trips": "int64"})
+def _windows_frame(key: tuple, rows: list) -> pd.DataFrame:
+    return pd.DataFrame({
+        "cab_type": [key[0]] * len(rows), "pickup_location_id": [key[1]] * len(rows),
+        "minute_us": np.array([r[0] for r in rows], dtype=np.int64),
+        "window_open_us": np.array([r[1] for r in rows], dtype=np.int64),
+        "trips": np.array([r[2] for r in rows], dtype=np.int64)})
 
 
-def _stagger_step(key: tuple, pdfs: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one key's stagger window with this micro-batch's rows.
-
-    State is the open window ``(open, count)``.  A row at or after the close
-    emits the window and opens the next; the event-time timeout emits the
-    last window once arrival time (the watermark) passes its close.
-    """
-    if state.hasTimedOut:
-        open_us, n = state.get
-        state.remove()
-        yield _windows_frame([(*key, open_us, n)])
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(
-        ["arrival_us", "sequence_number"], kind="stable")
-    a = batch["arrival_us"].to_numpy(dtype=np.int64)
-    out = []
-    open_us, n = state.get if state.exists else (None, 0)
+def _advance(a: np.ndarray, carry: list | None, minute: int, out: list) -> list | None:
+    """Fold one minute's sorted arrivals into its open window ``[open, count]``;
+    closed windows go to ``out``; returns the window left open."""
     i = 0
-    if open_us is not None:
-        j = int(np.searchsorted(a, open_us + WIDTH_US, "left"))
-        n += j
-        if j < len(a):
-            out.append((*key, open_us, n))
-            open_us, i = None, j
-    while open_us is None and i < len(a):
+    if carry is not None:
+        j = int(np.searchsorted(a, carry[0] + WIDTH_US, "left"))
+        carry[1] += j
+        if j == len(a):
+            return carry
+        out.append((minute, carry[0], carry[1]))
+        carry, i = None, j
+    while i < len(a):
         j = int(np.searchsorted(a, a[i] + WIDTH_US, "left"))
         if j == len(a):
-            open_us, n = int(a[i]), j - i
-        else:
-            out.append((*key, int(a[i]), j - i))
+            return [int(a[i]), j - i]
+        out.append((minute, int(a[i]), j - i))
         i = j
-    if open_us is not None:
-        close_ms = (open_us + WIDTH_US) // 1000
-        if close_ms <= state.getCurrentWatermarkMs():
-            out.append((*key, open_us, n))
-            state.remove()
-        else:
-            state.update((open_us, n))
-            state.setTimeoutTimestamp(close_ms)
-    yield _windows_frame(out)
+    return None
+
+
+def _stagger_step(key: tuple, pdfs: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advance the stagger windows of one (cab type, zone) with this
+    micro-batch's rows.
+
+    State holds the open window ``(minute, open, count)`` of each pickup
+    minute of the pair, at most one per minute.  A row at or after a window's
+    close emits it and opens the next; once arrival time (the watermark)
+    passes a close, the window is emitted and dropped from state.  The
+    event-time timeout is the earliest close, so quiet pairs are flushed too.
+    Grouping by the pair rather than by (pair, minute) keeps the number of
+    Python calls per batch small while each minute still has its own window.
+    """
+    open_windows: dict = {}
+    if state.exists:
+        minutes, opens, counts = state.get
+        open_windows = {int(m): [int(o), int(c)] for m, o, c in zip(minutes, opens, counts)}
+    out: list = []
+    if not state.hasTimedOut:
+        frames = [p for p in pdfs if len(p)]
+        if frames:
+            batch = pd.concat(frames, ignore_index=True)
+            m = batch["minute_us"].to_numpy(dtype=np.int64)
+            a = batch["arrival_us"].to_numpy(dtype=np.int64)
+            q = batch["sequence_number"].to_numpy(dtype=np.int64)
+            order = np.lexsort((q, a, m))
+            m, a = m[order], a[order]
+            cuts = np.flatnonzero(np.diff(m)) + 1
+            for seg_m, seg_a in zip(np.split(m, cuts), np.split(a, cuts)):
+                minute = int(seg_m[0])
+                left = _advance(seg_a, open_windows.pop(minute, None), minute, out)
+                if left is not None:
+                    open_windows[minute] = left
+    watermark = state.getCurrentWatermarkMs()
+    for minute, (o, c) in list(open_windows.items()):
+        if (o + WIDTH_US) // 1000 <= watermark:
+            out.append((minute, o, c))
+            del open_windows[minute]
+    if open_windows:
+        items = sorted(open_windows.items())
+        state.update(([k for k, _ in items], [v[0] for _, v in items], [v[1] for _, v in items]))
+        state.setTimeoutTimestamp(min(v[0] for _, v in items) // 1000 + WIDTH_US // 1000)
+    else:
+        state.remove()
+    yield _windows_frame(key, out)
 
 
 def stagger_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
@@ -96,11 +123,10 @@ def stagger_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     typed = events.typed_events(once).filter("is_object") \
         .filter(F.col("tpep_pickup_datetime").isNotNull())
     keyed = typed.select(
-        "cab_type",
+        "cab_type", "pickup_location_id",
         F.unix_micros(F.date_trunc("minute", "tpep_pickup_datetime")).alias("minute_us"),
-        "pickup_location_id", F.unix_micros("arrival_ts").alias("arrival_us"),
-        "sequence_number", "arrival_ts")
-    return (keyed.groupBy("cab_type", "minute_us", "pickup_location_id")
+        F.unix_micros("arrival_ts").alias("arrival_us"), "sequence_number", "arrival_ts")
+    return (keyed.groupBy("cab_type", "pickup_location_id")
             .applyInPandasWithState(_stagger_step, OUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
@@ -131,11 +157,14 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still open in the job's state at its last committed batch."""
     op = _stagger_operator_id(spark, checkpoint)
     st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-    return st.select(F.col("key.cab_type").alias("cab_type"),
-                     F.col("key.minute_us").alias("minute_us"),
+    g = F.col("value.groupState")
+    rows = st.select(F.col("key.cab_type").alias("cab_type"),
                      F.col("key.pickup_location_id").alias("pickup_location_id"),
-                     F.col("value.groupState.open_us").alias("window_open_us"),
-                     F.col("value.groupState.trips").alias("trips"))
+                     F.explode(F.arrays_zip(g["minute_us"], g["open_us"], g["trips"])).alias("w"))
+    return rows.select("cab_type", "pickup_location_id",
+                       F.col("w.minute_us").alias("minute_us"),
+                       F.col("w.open_us").alias("window_open_us"),
+                       F.col("w.trips").alias("trips"))
 
 
 def run_minute_count_stream(spark: SparkSession, source: str, out_root: str,
