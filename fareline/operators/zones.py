@@ -24,7 +24,7 @@ from fareline.operators.dims import broadcast_if_small
 POLYGON = "struct<type: string, coordinates: array<array<array<double>>>>"
 MULTIPOLYGON = "struct<type: string, coordinates: array<array<array<array<double>>>>>"
 # Grid cell edge (feet) of the shape index.
-GRID_FT = 5000.0
+GRID_FT = 2000.0
 # Points closer than this (feet) to an edge count as on the edge.
 EDGE_EPS_FT = 1e-6
 
@@ -83,12 +83,20 @@ def zones_with_centres(zones: DataFrame, centres: DataFrame) -> DataFrame:
             .select("locationid", "borough", "zone", "service_zone", "centre_lon", "centre_lat"))
 
 
+def _part_edges(rings: Column) -> Column:
+    """Every edge of every ring of a part as ``struct<x1, y1, x2, y2>``."""
+    return F.flatten(F.transform(rings, lambda ring: F.transform(
+        F.sequence(F.lit(0), F.size(ring) - 2),
+        lambda i: F.struct(ring[i][0].alias("x1"), ring[i][1].alias("y1"),
+                           ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")))))
+
+
 def shape_parts(shapes: DataFrame) -> DataFrame:
-    """One row per polygon part: zone id, rings and bounding box in feet."""
+    """One row per polygon part: zone id, its edges and bounding box in feet."""
     parts = shapes.select("locationid", F.explode(polygons(F.col("geometry"))).alias("rings"))
     verts = F.flatten(F.col("rings"))
     return parts.select(
-        "locationid", "rings",
+        "locationid", _part_edges(F.col("rings")).alias("edges"),
         F.array_min(F.transform(verts, lambda v: v[0])).alias("minx"),
         F.array_max(F.transform(verts, lambda v: v[0])).alias("maxx"),
         F.array_min(F.transform(verts, lambda v: v[1])).alias("miny"),
@@ -100,49 +108,53 @@ def _cell(v: Column, grid: float) -> Column:
 
 
 def shape_index(shapes: DataFrame, grid_ft: float = GRID_FT) -> DataFrame:
-    """Grid index: one row per cell with the polygon parts whose box touches it."""
+    """Grid index: one row per cell with the polygon parts whose box touches it.
+
+    Each candidate part keeps only the edges whose y-range meets the cell's
+    horizontal band: a ray cast from a point in the band can cross no other
+    edge, and no other edge can pass within the edge tolerance of it, so the
+    containment test stays exact with a fraction of the edges.
+    """
     parts = shape_parts(shapes)
     cells = (parts
              .withColumn("cx", F.explode(F.sequence(_cell(F.col("minx"), grid_ft),
                                                     _cell(F.col("maxx"), grid_ft))))
              .withColumn("cy", F.explode(F.sequence(_cell(F.col("miny"), grid_ft),
                                                     _cell(F.col("maxy"), grid_ft)))))
-    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct(
-        "locationid", "minx", "maxx", "miny", "maxy", "rings")).alias("cands"))
-
-
-def _edge_terms(ring: Column, px: Column, py: Column, i: Column) -> tuple[Column, Column]:
-    """(crosses, on_edge) of edge ``i`` of a closed ring against a point."""
-    x1, y1 = ring[i][0], ring[i][1]
-    x2, y2 = ring[i + 1][0], ring[i + 1][1]
-    straddles = (y1 > py) != (y2 > py)
-    cross_x = (x2 - x1) * (py - y1) / (y2 - y1) + x1
-    crosses = F.when(straddles, px < cross_x).otherwise(F.lit(False))
-    dx, dy = x2 - x1, y2 - y1
-    len2 = dx * dx + dy * dy
-    cross = dx * (py - y1) - dy * (px - x1)
-    dot = (px - x1) * dx + (py - y1) * dy
-    on_edge = ((F.abs(cross) <= F.lit(EDGE_EPS_FT) * F.sqrt(len2))
-               & (dot >= -EDGE_EPS_FT) & (dot <= len2 + EDGE_EPS_FT))
-    return crosses, on_edge
+    margin = 10 * EDGE_EPS_FT
+    lo = F.col("cy") * grid_ft - margin
+    hi = (F.col("cy") + 1) * grid_ft + margin
+    banded = cells.withColumn("edges", F.filter(
+        "edges", lambda e: (F.least(e["y1"], e["y2"]) <= hi) & (F.greatest(e["y1"], e["y2"]) >= lo)))
+    return banded.groupBy("cx", "cy").agg(F.collect_list(F.struct(
+        "locationid", "minx", "maxx", "miny", "maxy", "edges")).alias("cands"))
 
 
-def _edges(ring: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(ring) - 2)
+def _crosses(e: Column, px: Column, py: Column) -> Column:
+    """The rightward horizontal ray from the point crosses edge ``e``."""
+    straddles = (e["y1"] > py) != (e["y2"] > py)
+    cross_x = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
+    return F.when(straddles, px < cross_x).otherwise(F.lit(False))
 
 
-def strictly_contains(rings: Column, px: Column, py: Column) -> Column:
-    """True when the point is inside the part: an odd number of ray crossings
-    over all its rings (outer ring and holes) and on none of its edges.
+def _on_edge(e: Column, px: Column, py: Column) -> Column:
+    """The point lies on edge ``e`` (within the edge tolerance)."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    len2 = dx * dx + dy * dy
+    cross = dx * (py - e["y1"]) - dy * (px - e["x1"])
+    dot = (px - e["x1"]) * dx + (py - e["y1"]) * dy
+    return ((F.abs(cross) <= F.lit(EDGE_EPS_FT) * F.sqrt(len2))
+            & (dot >= -EDGE_EPS_FT) & (dot <= len2 + EDGE_EPS_FT))
 
-    The edge test runs only for points the crossing count puts inside, which
-    is rarely more than one candidate part per point.
-    """
-    crossings = F.aggregate(rings, F.lit(0), lambda acc, ring: acc + F.aggregate(
-        _edges(ring), F.lit(0),
-        lambda n, i: n + F.when(_edge_terms(ring, px, py, i)[0], 1).otherwise(0)))
-    touches = F.exists(rings, lambda ring: F.exists(
-        _edges(ring), lambda i: _edge_terms(ring, px, py, i)[1]))
+
+def strictly_contains(edges: Column, px: Column, py: Column) -> Column:
+    """True when the point is inside the part: an odd number of ray crossings
+    over the edges of all its rings (outer ring and holes, even-odd rule) and
+    on none of them.  The edge test runs only for points the crossing count
+    puts inside, rarely more than one candidate per point."""
+    crossings = F.aggregate(edges, F.lit(0),
+                            lambda n, e: n + F.when(_crosses(e, px, py), 1).otherwise(0))
+    touches = F.exists(edges, lambda e: _on_edge(e, px, py))
     return F.when(crossings % 2 == 1, ~touches).otherwise(F.lit(False))
 
 
@@ -150,7 +162,7 @@ def zone_of(cands: Column, px: Column, py: Column) -> Column:
     """Smallest zone id among the candidate parts strictly containing the point."""
     inside = F.filter(cands, lambda c: (c["minx"] < px) & (px < c["maxx"])
                       & (c["miny"] < py) & (py < c["maxy"])
-                      & strictly_contains(c["rings"], px, py))
+                      & strictly_contains(c["edges"], px, py))
     return F.array_min(F.transform(inside, lambda c: c["locationid"]))
 
 

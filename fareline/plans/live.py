@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from fareline import schemas
 from fareline.operators import dashboard, events
 from fareline.session import use_utc
-from fareline.sources.tables import read_table
+from fareline.sources.tables import read_table, spread
 
 
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "trip_event_stream", schemas.STREAM_RECORD)
+    return spread(read_table(spark, root, "trip_event_stream", schemas.STREAM_RECORD))
 
 
 def parse_trip_events(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fareline.plans.common import canonical, fhv_with_base, zones
 from fareline.plans.live import stream_records
 from fareline.session import new_work_dir
 from fareline.sources.tables import read_table
-from fareline.sources.writers import export_csv
+from fareline.sources.writers import export_csv, read_trips, write_trips
 
 
 def _materialize(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
@@ -24,17 +24,22 @@ def _materialize(spark: SparkSession, df: DataFrame, root: str, name: str) -> Da
 
 
 def offline_analysis(spark: SparkSession, root: str, out_root: str,
-                     min_trips: int = 250) -> DataFrame:
+                     min_trips: int = 250, trips_root: str | None = None) -> DataFrame:
     """Build the derived analysis tables in order and export three CSV reports.
 
     Tables go to ``<out_root>/tables/<name>``; exports to
     ``<out_root>/exports/<name>``.  Each table that reads another reads its
-    stored version.  Returns the map data (share change per zone) in export
-    order.
+    stored version.  With ``trips_root`` the canonical trips are first written
+    there as the partitioned trips table and both trip rollups read it, so
+    the feeds are parsed once.  Returns the map data (share change per zone)
+    in export order.
     """
     tables = f"{out_root}/tables"
     z = zones(spark, root)
     trips = canonical(spark, root)
+    if trips_root is not None:
+        write_trips(trips, trips_root)
+        trips = read_trips(spark, trips_root)
     daily = _materialize(spark, rollups.daily_pickups_taxi(trips), tables, "daily_pickups_taxi")
     _materialize(spark, rollups.hourly_pickups_taxi(trips), tables, "hourly_pickups_taxi")
     with_base = fhv_with_base(spark, root)
@@ -66,7 +71,8 @@ def offline_analysis(spark: SparkSession, root: str, out_root: str,
 
 def offline_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the offline analysis into a fresh folder; returns the map data."""
-    return offline_analysis(spark, root, new_work_dir(spark, "offline_analysis"))
+    out = new_work_dir(spark, "offline_analysis")
+    return offline_analysis(spark, root, out, trips_root=f"{out}/trips")
 
 
 # The dashboard's default request: daily trips per cab type in a date range.

@@ -25,10 +25,27 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row parsing at least one task per core.
+
+    A large input arrives in many file splits and is returned unchanged; a
+    small file stored as a single row group would otherwise be parsed by one
+    task, so it is spread round-robin over the default parallelism.
+    """
+    from pyspark.sql import functions as F
+
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Rows are dealt by their position in the scan: even, deterministic on
+    # retry, and with no sort (unlike a round-robin repartition).
+    return df.repartition(target, F.pmod(F.monotonically_increasing_id(), F.lit(target)))
+
+
 def read_raw_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One landed raw feed (``yellow``, ``green`` or ``fhv``) with its layout."""
     layout = schemas.with_source_file(schemas.FEED_LAYOUTS[feed])
-    return read_table(spark, root, f"{feed}_trips_raw", layout)
+    return spread(read_table(spark, root, f"{feed}_trips_raw", layout))
 
 
 def read_feed_csv(spark: SparkSession, feed: str, path: str | list[str]) -> DataFrame:
