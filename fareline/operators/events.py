@@ -37,21 +37,22 @@ def _field_kind(name: str, dtype) -> str:
     return {"int": _INT, "double": _DOUBLE}.get(t, _STRING)
 
 
-def _json_field(v: Column, name: str, kind: str) -> Column:
-    """One payload field, NULL unless its JSON type is the declared one.
+def _typed_schema() -> str:
+    """The event as ``from_json`` reads it: numbers typed, text fields as
+    VARIANT so that their JSON type can be checked."""
+    parts = []
+    for f in schemas.TRIP_EVENT.fields:
+        kind = _field_kind(f.name, f.dataType)
+        parts.append(f"{f.name}: {'variant' if kind in (_STRING, _TIME) else kind}")
+    return "struct<" + ", ".join(parts) + ">"
 
-    A quoted number is not a number and a number is not a string, so fields
-    are read from a VARIANT after checking the stored JSON type.
-    """
-    path = f"$.{name}"
-    t = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    if kind == _INT:
-        return F.when(t == "BIGINT", F.try_variant_get(v, path, "int"))
-    if kind == _DOUBLE:
-        return F.when((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"),
-                      F.try_variant_get(v, path, "double"))
-    s = F.when(t == "STRING", F.try_variant_get(v, path, "string"))
-    return parse_time(s, trim=False) if kind == _TIME else s
+
+# Numbers must be JSON numbers: quoted "NaN" or "Infinity" are text, not numbers.
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+
+
+def _text(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
 def is_json_object(v: Column) -> Column:
@@ -60,13 +61,27 @@ def is_json_object(v: Column) -> Column:
 
 def typed_events(records: DataFrame) -> DataFrame:
     """Stream records with their payload typed into the 21 trip fields, plus
-    ``is_object`` telling whether the payload was a JSON object at all."""
-    v = F.try_parse_json("payload")
-    fields = [_json_field(F.col("_v"), f.name, _field_kind(f.name, f.dataType)).alias(f.name)
-              for f in schemas.TRIP_EVENT.fields]
-    return (records.withColumn("_v", v)
-            .select("sequence_number", "shard_id", "arrival_ts", "payload",
-                    is_json_object(F.col("_v")).alias("is_object"), *fields))
+    ``is_object`` telling whether the payload was a JSON object at all.
+
+    One typed parse reads every field: an int field takes only JSON integers
+    that fit, a double field only JSON numbers, and any other JSON type gives
+    NULL for that field alone.  Text fields are read as VARIANT and kept only
+    when they hold a JSON string, so a number is never taken for text.  A
+    strict parse decides whether the payload is a JSON object.
+    """
+    j = F.from_json(F.col("payload"), _typed_schema(), _JSON_OPTIONS)
+    fields = []
+    for f in schemas.TRIP_EVENT.fields:
+        kind = _field_kind(f.name, f.dataType)
+        c = j[f.name]
+        if kind == _STRING:
+            c = _text(c)
+        elif kind == _TIME:
+            c = parse_time(_text(c), trim=False)
+        fields.append(c.alias(f.name))
+    return records.select("sequence_number", "shard_id", "arrival_ts", "payload",
+                          is_json_object(F.try_parse_json("payload")).alias("is_object"),
+                          *fields)
 
 
 def parse_trip_events(records: DataFrame) -> DataFrame:
@@ -130,9 +145,11 @@ def _fold_stagger(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = np.flatnonzero(_key_changes(pdf))
         bounds = list(starts) + [len(pdf)]
         arrivals = pdf["arrival_us"].to_numpy(dtype=np.int64)
+        cabs = pdf["cab_type"].to_numpy(dtype=object)
+        minutes = pdf["minute_us"].to_numpy(dtype=np.int64)
+        zones = pdf["pickup_location_id"].to_numpy(dtype=object)
         for s, e in zip(bounds[:-1], bounds[1:]):
-            row = pdf.iloc[s]
-            key = (row["cab_type"], row["minute_us"], row["pickup_location_id"])
+            key = (cabs[s], int(minutes[s]), zones[s])
             a = arrivals[s:e]
             i = 0
             if carry is not None:
