@@ -28,6 +28,25 @@ def apply_mapping(df: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFra
     return df.select(*[F.col(src).try_cast(t).alias(dst) for src, dst, t in mapping])
 
 
+def resolve_choice(df: DataFrame, choices: dict[str, list[str]]) -> DataFrame:
+    """Turn mixed-type columns into a struct with one member per candidate type.
+
+    ``{column: [type, ...]}``: each value fills the first type it casts to and
+    leaves the others NULL; ``string`` should come last and always takes the
+    value.  A column already cast to one type resolves to a struct with a
+    single populated member.
+    """
+    out = df
+    for name, types in choices.items():
+        members, taken = [], F.lit(False)
+        for t in types:
+            v = F.col(name).try_cast(t)
+            members.append(F.when(~taken & v.isNotNull(), v).alias(t))
+            taken = taken | v.isNotNull()
+        out = out.withColumn(name, F.struct(*members))
+    return out
+
+
 def with_constants(df: DataFrame, constants: dict[str, tuple[object, str]]) -> DataFrame:
     """Add literal columns ``{name: (value, type)}``; ``None`` gives a typed NULL."""
     return df.withColumns({n: F.lit(v).cast(t) for n, (v, t) in constants.items()})

@@ -143,3 +143,16 @@ def daily_geo_series_one_pass(dwl: DataFrame, zones: DataFrame,
                  c(f"n_{name}").alias("n")) for name, _ in geos])).alias("g"))
     return (long.filter(c("g.n") > 0)
             .select("car_type", "date", c("g.trips").alias("trips"), c("g.geo").alias("geo")))
+
+
+def daily_trips_by_borough(dwl: DataFrame, zones: DataFrame) -> DataFrame:
+    """Daily trips per car type and pickup borough.
+
+    Zone ids map to boroughs through a broadcast lookup; NULL or unknown zone
+    ids form a NULL-borough group, so the boroughs of a day sum to its total.
+    """
+    z = broadcast_if_small(zones.select(F.col("locationid").alias("pickup_location_id"),
+                                        "borough"))
+    return (dwl.join(z, "pickup_location_id", "left")
+            .groupBy("car_type", "date", "borough")
+            .agg(F.sum("trips").alias("trips")))

@@ -52,6 +52,12 @@ def shapes_to_wgs84(shapes: DataFrame) -> DataFrame:
                          _map_vertices(polygons(F.col("geometry")), to_deg).alias("polygons"))
 
 
+def to_wgs84(df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Add degree columns ``lon``/``lat`` for state-plane feet columns ``x``/``y``."""
+    lon_c, lat_c = from_state_plane(F.col(x), F.col(y))
+    return df.withColumn(lon, lon_c).withColumn(lat, lat_c)
+
+
 def _vertices(polys: Column) -> Column:
     return F.flatten(F.flatten(polys))
 

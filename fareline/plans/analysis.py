@@ -205,3 +205,14 @@ def zones_simple(spark: SparkSession, root: str) -> DataFrame:
 ZONES_SIMPLE_SQL = "SELECT locationid, zone, borough FROM taxi_zones ORDER BY locationid"
 
 
+
+
+def daily_trips_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trips per car type and borough (NULL borough: unknown zones)."""
+    return rollups.daily_trips_by_borough(dwl(spark, root), zones(spark, root))
+
+
+DAILY_TRIPS_BY_BOROUGH_SQL = q.with_dwl("""
+SELECT d.car_type, d.date, z.borough, SUM(d.trips)::BIGINT AS trips
+FROM dwl d LEFT JOIN taxi_zones z ON z.locationid = d.pickup_location_id
+GROUP BY d.car_type, d.date, z.borough""")

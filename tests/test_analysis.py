@@ -18,6 +18,7 @@ CASES = [
     (a.uber_vs_lyft, a.UBER_VS_LYFT_SQL),
     (a.uber_vs_lyft_carto_data, a.UBER_VS_LYFT_CARTO_DATA_SQL),
     (a.zones_simple, a.ZONES_SIMPLE_SQL),
+    (a.daily_trips_by_borough, a.DAILY_TRIPS_BY_BOROUGH_SQL),
 ]
 
 

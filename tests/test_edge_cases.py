@@ -163,3 +163,16 @@ def test_driver_positions_merge_is_order_free(spark):
     again = nearby.merge_positions(halves, df)
     assert one == halves.collect() == again.collect()
     assert one[0].longitude == -73.85
+
+
+def test_resolve_choice_first_type_wins(spark):
+    df = spark.createDataFrame([("7",), ("abc",), (None,)], "v string")
+    got = [tuple(r.v) for r in normalize.resolve_choice(df, {"v": ["long", "string"]}).collect()]
+    assert got == [(7, None), (None, "abc"), (None, None)]
+
+
+def test_to_wgs84_origin(spark):
+    from fareline.operators import zones
+    df = spark.createDataFrame([(984250.0, 0.0)], "x double, y double")
+    r = zones.to_wgs84(df, "x", "y").collect()[0]
+    assert abs(r.lon + 74) < 1e-9 and abs(r.lat - 40.1666667) < 1e-7
