@@ -147,13 +147,15 @@ def valid_trips(df: DataFrame) -> DataFrame:
     return df.filter(is_valid_trip())
 
 
-def normalize_feed(raw: DataFrame, feed: str, validate: bool | None = None) -> DataFrame:
+def normalize_feed(raw: DataFrame, feed: str, validate: bool | None = None,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """One raw feed as canonical trips.
 
     Taxi feeds (yellow, green) drop rows failing validity; FHV rows carry no
-    coordinates or dropoff time and are kept as they are.
+    coordinates or dropoff time and are kept as they are.  Columns named in
+    ``carry`` are passed through after the canonical ones.
     """
-    out = raw.select(*_canonical(FEED_COLUMNS[feed]()))
+    out = raw.select(*_canonical(FEED_COLUMNS[feed]()), *carry)
     if validate is None:
         validate = feed != "fhv"
     return valid_trips(out) if validate else out

@@ -96,7 +96,10 @@ def test_ingest_equals_canonical_and_resumes(spark, sf0001, scratch):
         (raw(spark, sf0001, feed).write.partitionBy("source_file").option("header", True)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(os.path.join(scratch, "all", feed)))
-    # the first half of the months arrives, the job stops, the rest arrives
+    # the first half of the months arrives, the job stops, the rest arrives;
+    # each month is a folder of several part files, so with at most five files
+    # per micro-batch a month is split over batches
+
     for feed in ingest.FEEDS:
         src = os.path.join(scratch, "all", feed)
         months = sorted(d for d in os.listdir(src) if d.startswith("source_file="))
@@ -105,12 +108,12 @@ def test_ingest_equals_canonical_and_resumes(spark, sf0001, scratch):
             os.rename(os.path.join(src, d), os.path.join(landing, feed, d))
     args = (landing, os.path.join(scratch, "trips"), os.path.join(scratch, "daily"),
             os.path.join(scratch, "ck"))
-    ingest.run_ingest(spark, *args, max_files=2)
+    ingest.run_ingest(spark, *args, max_files=5)
     for feed in ingest.FEEDS:
         src = os.path.join(scratch, "all", feed)
         for d in sorted(d for d in os.listdir(src) if d.startswith("source_file=")):
             os.rename(os.path.join(src, d), os.path.join(landing, feed, d))
-    got = ingest.run_ingest(spark, *args, max_files=2)
+    got = ingest.run_ingest(spark, *args, max_files=5)
     want = trips.canonical_trips(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
