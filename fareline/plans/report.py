@@ -12,15 +12,11 @@ from fareline.plans.common import canonical, fhv_with_base, zones
 from fareline.plans.live import stream_records
 from fareline.session import new_work_dir
 from fareline.sources.tables import read_table
-from fareline.sources.writers import export_csv, read_trips, write_trips
+from fareline.sources.writers import export_csv, materialize, read_trips, write_trips
 
 
 def _materialize(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write a derived table (replacing any earlier version) and read it back,
-    so later tables read the stored result instead of recomputing it."""
-    path = f"{root}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, f"{root}/{name}")
 
 
 def offline_analysis(spark: SparkSession, root: str, out_root: str,

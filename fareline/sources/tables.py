@@ -34,8 +34,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect).
         return df
     # Rows are dealt by their position in the scan: even, deterministic on
     # retry, and with no sort (unlike a round-robin repartition).
@@ -70,3 +74,18 @@ def read_feed_csv(spark: SparkSession, feed: str, path: str | list[str]) -> Data
 def read_csv(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
     """CSV with column names from the header and every value as text."""
     return spark.read.option("header", True).option("sep", sep).csv(paths)
+
+
+def read_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """Zone shapes with their attributes and polygons in state-plane feet.
+
+    The GeoJSON text becomes ``polygons`` (a Polygon is a one-element list);
+    the shapefile bookkeeping columns (object id, length, area) are dropped.
+    """
+    from fareline.operators.zones import polygons
+
+    shapes = spark.read.parquet(path)
+    keep = [c for c in shapes.columns
+            if c.lower() not in ("objectid", "shape_leng", "shape_area", "geometry")]
+    from pyspark.sql import functions as F
+    return shapes.select(*keep, polygons(F.col("geometry")).alias("polygons"))

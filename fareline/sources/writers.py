@@ -46,6 +46,14 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a derived table (replacing any earlier version) and return it read
+    back, so later steps read the stored result instead of recomputing it and
+    the lineage is cut at a shared, durable copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_trips(spark, root: str) -> DataFrame:
     """The written trips table with partition discovery, in canonical column order."""
     return spark.read.schema(schemas.CANONICAL_TRIPS).parquet(root).select(*schemas.CANONICAL_COLUMNS)

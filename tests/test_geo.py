@@ -85,3 +85,10 @@ def test_edge_hole_and_parts(spark):
     out = zones.assign_zones(df, sh, out="locationid").collect()
     for r in out:
         assert r.locationid == r.want, r
+
+
+def test_read_zone_shapes_drops_bookkeeping(spark, sf001):
+    from fareline.sources.tables import read_zone_shapes, table_path
+    df = read_zone_shapes(spark, table_path(sf001, "zone_shapes"))
+    assert df.columns == ["zone", "locationid", "borough", "polygons"]
+    assert df.filter("polygons IS NULL").count() == 0
