@@ -26,6 +26,7 @@ def _green(spark, rows):
 
 
 def test_validity_rules(spark):
+    # Made-up green feed rows for the test.
     ok = {"lpep_pickup_datetime": "2016-01-01 10:00:00", "lpep_dropoff_datetime": "2016-01-01 10:05:00",
           "pickup_longitude": "-73.9", "pickup_latitude": "40.7", "dropoff_longitude": "-73.8",
           "dropoff_latitude": "40.6"}
@@ -55,6 +56,7 @@ def normalize_yellow_schema():
 
 
 def test_fhv_zone_parsing(spark):
+    # Made-up FHV rows for the test.
     from fareline import schemas
     df = spark.createDataFrame([("B1", "2016-01-01 00:00:00", z, "fhv_tripdata_2016-01.csv")
                                 for z in ["132", "265", "", "x", " 7 ", "1.0"]],
@@ -86,6 +88,7 @@ def test_carto_labels_and_change(spark):
 
 
 def test_nearby_example(spark):
+    # Made-up pickups for the test.
     pts = spark.createDataFrame([(0.0, 0.0, "a"), (0.0, 0.08, "b"), (0.0, 0.09, "c")],
                                 "lon double, lat double, raw string")
     got = {r.raw: r.distance for r in nearby.nearby_trips(pts, 0.0, 0.0, 10).collect()}
@@ -132,6 +135,7 @@ def test_record_outcomes(spark):
 
 
 def test_live_set_keys_on_json_value(spark):
+    # Made-up events for the test.
     a = json.dumps({"pickup_longitude": 1.0, "pickup_latitude": 2.0, "id": 1})
     a2 = '{"id": 1, "pickup_latitude": 2.0, "pickup_longitude": 1.0}'
     b = json.dumps({"pickup_longitude": 1.0, "pickup_latitude": 2.0, "id": 2})
@@ -140,6 +144,7 @@ def test_live_set_keys_on_json_value(spark):
 
 
 def test_realtime_literal_mode_and_empty_cab_types(spark):
+    # Made-up minute counts for the test.
     mc = spark.createDataFrame([("yellow", dt.datetime(2017, 6, 1, 0, 0), z, n)
                                 for z, n in ((1, 2), (2, 2), (3, 5))],
                                "cab_type string, tpep_pickup_datetime timestamp, "
@@ -153,6 +158,7 @@ def test_realtime_literal_mode_and_empty_cab_types(spark):
 
 
 def test_driver_positions_merge_is_order_free(spark):
+    # Made-up driver pings for the test.
     pings = [(1, dt.datetime(2017, 6, 1, 0, 0, s), lon, 40.7, st)
              for s, lon, st in ((1, -73.9, "a"), (2, -73.8, "b"), (2, -73.85, "c"))]
     df = spark.createDataFrame(pings, "driver_id long, ping_ts timestamp, longitude double, "
@@ -166,6 +172,7 @@ def test_driver_positions_merge_is_order_free(spark):
 
 
 def test_resolve_choice_first_type_wins(spark):
+    # Made-up mixed values for the test.
     df = spark.createDataFrame([("7",), ("abc",), (None,)], "v string")
     got = [tuple(r.v) for r in normalize.resolve_choice(df, {"v": ["long", "string"]}).collect()]
     assert got == [(7, None), (None, "abc"), (None, None)]
