@@ -92,3 +92,34 @@ def test_read_zone_shapes_drops_bookkeeping(spark, sf001):
     df = read_zone_shapes(spark, table_path(sf001, "zone_shapes"))
     assert df.columns == ["zone", "locationid", "borough", "polygons"]
     assert df.filter("polygons IS NULL").count() == 0
+
+
+def test_fill_trip_zones_equals_brute_force(spark, sf0001):
+    from pyspark.sql import functions as F
+    from fareline.operators import zones as zops
+    from fareline.plans.common import canonical
+    shapes = [(r.locationid, r.geometry) for r in geo.shapes(spark, sf0001).collect()]
+    trips = canonical(spark, sf0001)
+    filled = zops.fill_trip_zones(trips, geo.shapes(spark, sf0001))
+    assert filled.count() == trips.count()
+    fhv_before = trips.filter("cab_type = 'fhv'").select("pickup_location_id").collect()
+    fhv_after = filled.filter("cab_type = 'fhv'").select("pickup_location_id").collect()
+    assert sorted(r[0] or -1 for r in fhv_before) == sorted(r[0] or -1 for r in fhv_after)
+    checked = 0
+    for r in filled.filter(F.col("cab_type") != "fhv").collect():
+        for lon, lat, got in ((r.pickup_longitude, r.pickup_latitude, r.pickup_location_id),
+                              (r.dropoff_longitude, r.dropoff_latitude, r.dropoff_location_id)):
+            if lon is None or lat is None or lon == 0 or lat == 0:
+                assert got is None
+                continue
+            want, near = brute_zone(shapes, *to_state_plane_py(lon, lat))
+            if near >= 0.01:
+                assert got == want, (r, want)
+                checked += 1
+    assert checked > 0
+
+
+def test_hourly_demand_by_borough_sums_to_trips(spark, sf0001):
+    from fareline.plans.common import canonical
+    total = geo.hourly_demand_by_borough(spark, sf0001).groupBy().sum("trips").first()[0]
+    assert total == canonical(spark, sf0001).count()

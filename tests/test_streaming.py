@@ -120,3 +120,27 @@ def test_ingest_equals_canonical_and_resumes(spark, sf0001, scratch):
     daily = spark.read.parquet(os.path.join(scratch, "daily"))
     total = daily.agg(F.sum("trips")).first()[0]
     assert total == want.count()
+
+
+def test_watermarked_counts_never_exceed_minute_counts(spark, sf001, scratch):
+    got = counting.run_watermarked_counts(spark, sf001, os.path.join(scratch, "w"),
+                                          glob="trip_event_stream.parquet")
+    full = {(r[0], r[1], r[2]): r[3] for r in spark_rows(live.minute_counts(spark, sf001))}
+    rows = spark_rows(got)
+    assert rows
+    for r in rows:
+        assert r[3] <= full[(r[0], r[1], r[2])]
+
+
+def test_select_over_csv(spark, scratch):
+    from fareline.operators.explore import SAMPLE_SELECT, select_over_csv
+    path = os.path.join(scratch, "feed.csv")
+    # Made-up feed file for the test.
+    with open(path, "w") as f:
+        f.write("passenger_count,payment_type,trip_distance,fare_amount\n")
+        f.write("1,2,3.5,10\n0,1,1.0,5\n,1,2.0,7\n2,1,0.5,4\n")
+    out = os.path.join(scratch, "out")
+    rows = select_over_csv(spark, path, SAMPLE_SELECT, out=out).collect()
+    assert [tuple(r) for r in rows] == [("1", "2", "3.5"), ("2", "1", "0.5")]
+    assert sorted(json.loads(line)["passenger_count"] for part in os.listdir(out)
+                  if part.endswith(".json") for line in open(os.path.join(out, part))) == ["1", "2"]
