@@ -82,3 +82,13 @@ def test_forecast_beats_seasonal_baseline(spark, request, which):
     m = scored.agg(F.avg(F.abs(F.col("predicted_trips") - F.col("trips"))).alias("ours"),
                    F.avg(F.abs(F.col("base") - F.col("trips"))).alias("baseline")).collect()[0]
     assert m.ours <= m.baseline, m
+
+
+def test_exact_quartiles_by_selection_match_collecting(spark, sf001):
+    table = e._table(spark, sf001, "yellow_trips_raw")
+    direct = {r.column_name: r for r in ex.profile(table).collect()}
+    refined = ex.profile(table, max_collect=25, accuracy=200).collect()
+    assert len(refined) == len(direct)
+    for r in refined:
+        d = direct[r.column_name]
+        assert (r.p25, r.p50, r.p75) == (d.p25, d.p50, d.p75), r.column_name
