@@ -167,31 +167,45 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
                        F.col("w.trips").alias("trips"))
 
 
+def start_minute_count_stream(spark: SparkSession, source: str, out_root: str,
+                              glob: str | None = None, max_files: int | None = None,
+                              processing_time: str | None = None) -> list:
+    """Start the counting job's two queries and return them.
+
+    Layout under ``out_root``: ``counts`` (closed windows, exactly-once file
+    sink), ``quarantine`` (records whose payload is not a JSON object) and
+    ``_checkpoints``.  Without ``processing_time`` the queries process what
+    has arrived and stop (available-now); with it (for example
+    ``"20 seconds"``) they keep running.
+    """
+    records = read_stream_records(spark, source, glob, max_files)
+    ck = f"{out_root}/_checkpoints"
+    outputs = (("counts", _as_counts(stagger_stream(records))),
+               ("quarantine", quarantine_stream(records)))
+    queries = []
+    for name, df in outputs:
+        w = (df.writeStream.format("parquet").option("path", f"{out_root}/{name}")
+             .option("checkpointLocation", f"{ck}/{name}").outputMode("append"))
+        w = w.trigger(processingTime=processing_time) if processing_time \
+            else w.trigger(availableNow=True)
+        queries.append(w.start())
+    return queries
+
+
 def run_minute_count_stream(spark: SparkSession, source: str, out_root: str,
                             glob: str | None = None, max_files: int | None = None,
                             drain: bool = True) -> DataFrame:
     """Run the counting job over all arrived input (available-now trigger).
 
-    Layout under ``out_root``: ``counts`` (closed windows, exactly-once file
-    sink), ``quarantine`` (unparseable records), ``open`` (windows still open
-    when the input ended, written when ``drain`` is set and replaced by each
-    drain), ``_checkpoints``.  Returns the minute-count table: closed windows
-    plus the drained ones.
+    With ``drain`` the windows still open when the input ended are written to
+    ``<out_root>/open`` (replaced by each drain).  Returns the minute-count
+    table: closed windows plus the drained ones.
     """
-    records = read_stream_records(spark, source, glob, max_files)
-    ck = f"{out_root}/_checkpoints"
-    q1 = (_as_counts(stagger_stream(records)).writeStream.format("parquet")
-          .option("path", f"{out_root}/counts").option("checkpointLocation", f"{ck}/counts")
-          .outputMode("append").trigger(availableNow=True).start())
-    q2 = (quarantine_stream(records).writeStream.format("parquet")
-          .option("path", f"{out_root}/quarantine")
-          .option("checkpointLocation", f"{ck}/quarantine")
-          .outputMode("append").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    for q in start_minute_count_stream(spark, source, out_root, glob, max_files):
+        q.awaitTermination()
     if drain:
-        _as_counts(open_windows(spark, f"{ck}/counts")).write.mode("overwrite") \
-            .parquet(f"{out_root}/open")
+        _as_counts(open_windows(spark, f"{out_root}/_checkpoints/counts")).write \
+            .mode("overwrite").parquet(f"{out_root}/open")
     return minute_count_table(spark, out_root)
 
 
