@@ -225,3 +225,31 @@ def fill_trip_zones(trips: DataFrame, shapes: DataFrame) -> DataFrame:
         F.when(taxi, F.when(usable["d"], c("_dz"))).otherwise(c(n)).cast("int").alias(n)
         if n == "dropoff_location_id" else c(n)
         for n in cols])
+
+
+def zone_pair_flows(filled_trips: DataFrame) -> DataFrame:
+    """Trips per pickup month and (pickup zone, dropoff zone) after zones are
+    filled, for origin-destination maps.  Rows without both zones and a pickup
+    time are left out."""
+    return (filled_trips.filter(F.col("pickup_location_id").isNotNull()
+                                & F.col("dropoff_location_id").isNotNull()
+                                & F.col("tpep_pickup_datetime").isNotNull())
+            .groupBy(F.trunc("tpep_pickup_datetime", "month").alias("month"),
+                     "pickup_location_id", "dropoff_location_id")
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def driver_supply(placed_pings: DataFrame, minutes: int = 10,
+                  status: str = "available") -> DataFrame:
+    """Distinct drivers reporting ``status`` per zone and time slot.
+
+    Pings are first reduced to distinct (zone, slot, driver) triples, a
+    partial aggregation that collapses repeated pings of a busy driver before
+    the shuffle; the second level counts drivers.  Pings outside every zone
+    form a NULL-zone group.
+    """
+    slot = F.window("ping_ts", f"{minutes} minutes")["start"].alias("slot_start")
+    triples = (placed_pings.filter(F.col("status") == status)
+               .groupBy("locationid", slot, "driver_id").agg(F.count(F.lit(1)).alias("pings")))
+    return (triples.groupBy("locationid", "slot_start")
+            .agg(F.count(F.lit(1)).alias("drivers"), F.sum("pings").alias("pings")))

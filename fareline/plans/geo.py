@@ -105,3 +105,17 @@ def hourly_demand_by_borough(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("cab_type", F.date_trunc("hour", "tpep_pickup_datetime").alias("pickup_hour"),
                      "borough")
             .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips between pickup and dropoff zones, taxi zones filled from
+    coordinates."""
+    filled = zops.fill_trip_zones(canonical(spark, root), shapes(spark, root))
+    return zops.zone_pair_flows(filled)
+
+
+def driver_supply_by_zone(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Available drivers per zone and ten-minute slot, pings placed in zones."""
+    use_utc(spark)
+    pings = read_table(spark, root, "driver_pings", schemas.DRIVER_PING)
+    return zops.driver_supply(zops.assign_zones(pings, shapes(spark, root)), minutes)

@@ -123,3 +123,30 @@ def test_hourly_demand_by_borough_sums_to_trips(spark, sf0001):
     from fareline.plans.common import canonical
     total = geo.hourly_demand_by_borough(spark, sf0001).groupBy().sum("trips").first()[0]
     assert total == canonical(spark, sf0001).count()
+
+
+def test_zone_pair_flows_law(spark, sf0001):
+    from pyspark.sql import functions as F
+    from fareline.operators import zones as zops
+    from fareline.plans.common import canonical
+    filled = zops.fill_trip_zones(canonical(spark, sf0001), geo.shapes(spark, sf0001))
+    want = filled.filter(F.col("pickup_location_id").isNotNull()
+                         & F.col("dropoff_location_id").isNotNull()
+                         & F.col("tpep_pickup_datetime").isNotNull()).count()
+    flows = geo.zone_pair_flows(spark, sf0001)
+    assert flows.groupBy().sum("trips").first()[0] == want
+    assert flows.filter("trips <= 0").count() == 0
+
+
+def test_driver_supply_equals_brute_force(spark, sf001):
+    import datetime as dt
+    placed = geo.assign_zones(spark, sf001).filter("status = 'available'").collect()
+    want = {}
+    for r in placed:
+        ts = r.ping_ts.replace(tzinfo=None)
+        slot = ts.replace(minute=ts.minute - ts.minute % 10, second=0, microsecond=0)
+        want.setdefault((r.locationid, slot), set()).add(r.driver_id)
+    got = {(r.locationid, r.slot_start.replace(tzinfo=None)): r.drivers
+           for r in geo.driver_supply_by_zone(spark, sf001).collect()}
+    assert got == {k: len(v) for k, v in want.items()}
+    assert isinstance(next(iter(got))[1], dt.datetime)
