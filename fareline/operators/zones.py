@@ -24,7 +24,7 @@ from fareline.operators.dims import broadcast_if_small
 POLYGON = "struct<type: string, coordinates: array<array<array<double>>>>"
 MULTIPOLYGON = "struct<type: string, coordinates: array<array<array<array<double>>>>>"
 # Grid cell edge (feet) of the shape index.
-GRID_FT = 2000.0
+GRID_FT = 1000.0
 # Points closer than this (feet) to an edge count as on the edge.
 EDGE_EPS_FT = 1e-6
 
@@ -113,13 +113,37 @@ def _cell(v: Column, grid: float) -> Column:
     return F.floor(v / grid).cast("long")
 
 
-def shape_index(shapes: DataFrame, grid_ft: float = GRID_FT) -> DataFrame:
-    """Grid index: one row per cell with the polygon parts whose box touches it.
+def _touches_box(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+    """Edge ``e`` meets the closed box [x0, x1] x [y0, y1] (separating axes:
+    the two box axes and the edge's normal)."""
+    overlap = ((F.least(e["x1"], e["x2"]) <= x1) & (F.greatest(e["x1"], e["x2"]) >= x0)
+               & (F.least(e["y1"], e["y2"]) <= y1) & (F.greatest(e["y1"], e["y2"]) >= y0))
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+
+    def side(px: Column, py: Column) -> Column:
+        return dx * (py - e["y1"]) - dy * (px - e["x1"])
 
-    Each candidate part keeps only the edges whose y-range meets the cell's
-    horizontal band: a ray cast from a point in the band can cross no other
-    edge, and no other edge can pass within the edge tolerance of it, so the
-    containment test stays exact with a fraction of the edges.
+    corners = [side(x0, y0), side(x1, y0), side(x0, y1), side(x1, y1)]
+    all_pos = corners[0] > 0
+    all_neg = corners[0] < 0
+    for c in corners[1:]:
+        all_pos = all_pos & (c > 0)
+        all_neg = all_neg & (c < 0)
+    return overlap & ~all_pos & ~all_neg
+
+
+def shape_index(shapes: DataFrame, grid_ft: float = GRID_FT) -> DataFrame:
+    """Grid index: one row per cell touched by any part's bounding box.
+
+    A cell that no edge of a part meets (the closed cell, with a margin of the
+    edge tolerance) lies wholly inside or wholly outside that part, which one
+    ray cast from the cell centre decides once, here: ``inside_ids`` lists the
+    zones whose part covers the cell, so a point in it needs no test at all.
+    Parts whose edges cross the cell go to ``cands`` with only the edges whose
+    y-range meets the cell's horizontal band: a ray cast from a point in the
+    band can cross no other edge and no other edge can pass within the edge
+    tolerance of it, so the containment test stays exact with a fraction of
+    the edges.
     """
     parts = shape_parts(shapes)
     cells = (parts
@@ -128,12 +152,24 @@ def shape_index(shapes: DataFrame, grid_ft: float = GRID_FT) -> DataFrame:
              .withColumn("cy", F.explode(F.sequence(_cell(F.col("miny"), grid_ft),
                                                     _cell(F.col("maxy"), grid_ft)))))
     margin = 10 * EDGE_EPS_FT
-    lo = F.col("cy") * grid_ft - margin
-    hi = (F.col("cy") + 1) * grid_ft + margin
-    banded = cells.withColumn("edges", F.filter(
-        "edges", lambda e: (F.least(e["y1"], e["y2"]) <= hi) & (F.greatest(e["y1"], e["y2"]) >= lo)))
-    return banded.groupBy("cx", "cy").agg(F.collect_list(F.struct(
-        "locationid", "minx", "maxx", "miny", "maxy", "edges")).alias("cands"))
+    x0 = F.col("cx") * grid_ft - margin
+    x1 = (F.col("cx") + 1) * grid_ft + margin
+    y0 = F.col("cy") * grid_ft - margin
+    y1 = (F.col("cy") + 1) * grid_ft + margin
+    crossed = F.exists("edges", lambda e: _touches_box(e, x0, y0, x1, y1))
+    centre_x = (F.col("cx") + 0.5) * grid_ft
+    centre_y = (F.col("cy") + 0.5) * grid_ft
+    classified = (cells.withColumn("crossed", crossed)
+                  .withColumn("covers", ~F.col("crossed") & (F.aggregate(
+                      "edges", F.lit(0), lambda n, e: n + F.when(
+                          _crosses(e, centre_x, centre_y), 1).otherwise(0)) % 2 == 1))
+                  .filter(F.col("crossed") | F.col("covers")))
+    banded = classified.withColumn("edges", F.filter(
+        "edges", lambda e: (F.least(e["y1"], e["y2"]) <= y1) & (F.greatest(e["y1"], e["y2"]) >= y0)))
+    return banded.groupBy("cx", "cy").agg(
+        F.collect_list(F.when(F.col("covers"), F.col("locationid"))).alias("inside_ids"),
+        F.collect_list(F.when(F.col("crossed"), F.struct(
+            "locationid", "minx", "maxx", "miny", "maxy", "edges"))).alias("cands"))
 
 
 def _crosses(e: Column, px: Column, py: Column) -> Column:
@@ -164,12 +200,15 @@ def strictly_contains(edges: Column, px: Column, py: Column) -> Column:
     return F.when(crossings % 2 == 1, ~touches).otherwise(F.lit(False))
 
 
-def zone_of(cands: Column, px: Column, py: Column) -> Column:
-    """Smallest zone id among the candidate parts strictly containing the point."""
+def zone_of(inside_ids: Column, cands: Column, px: Column, py: Column) -> Column:
+    """Smallest zone id among the parts covering the point's cell and the
+    candidate parts strictly containing the point."""
     inside = F.filter(cands, lambda c: (c["minx"] < px) & (px < c["maxx"])
                       & (c["miny"] < py) & (py < c["maxy"])
                       & strictly_contains(c["edges"], px, py))
-    return F.array_min(F.transform(inside, lambda c: c["locationid"]))
+    hits = F.transform(inside, lambda c: c["locationid"])
+    return F.array_min(F.concat(F.coalesce(inside_ids, F.array().cast("array<int>")),
+                                F.coalesce(hits, F.array().cast("array<int>"))))
 
 
 def assign_zone(points: DataFrame, index: DataFrame, lon: str, lat: str, out: str,
@@ -187,12 +226,15 @@ def assign_zone(points: DataFrame, index: DataFrame, lon: str, lat: str, out: st
            .withColumn(f"{tag}_cy", _cell(F.col(f"{tag}_y"), grid_ft)))
     idx = broadcast_if_small(index.select(F.col("cx").alias(f"{tag}_cx"),
                                           F.col("cy").alias(f"{tag}_cy"),
+                                          F.col("inside_ids").alias(f"{tag}_ids"),
                                           F.col("cands").alias(f"{tag}_cands")))
     joined = pts.join(idx, [f"{tag}_cx", f"{tag}_cy"], "left")
     zone = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(),
-                  zone_of(F.col(f"{tag}_cands"), F.col(f"{tag}_x"), F.col(f"{tag}_y")))
+                  zone_of(F.col(f"{tag}_ids"), F.col(f"{tag}_cands"),
+                          F.col(f"{tag}_x"), F.col(f"{tag}_y")))
     return (joined.withColumn(out, zone.cast("int"))
-            .drop(f"{tag}_x", f"{tag}_y", f"{tag}_cx", f"{tag}_cy", f"{tag}_cands"))
+            .drop(f"{tag}_x", f"{tag}_y", f"{tag}_cx", f"{tag}_cy", f"{tag}_ids",
+                  f"{tag}_cands"))
 
 
 def assign_zones(points: DataFrame, shapes: DataFrame, lon: str = "longitude",
