@@ -10,7 +10,9 @@ cell its bounding box touches, and the cells are grouped into one row per cell
 holding that cell's candidate parts.  A point then finds its candidates by an
 equi-join on its own cell (a left join, so points outside every shape stay)
 and tests them exactly with an even-odd ray cast over all rings of a part,
-which handles holes; points on an edge are excluded.
+which handles holes; points on an edge are excluded.  Cells that no edge
+crosses are classified once when the index is built, so most points are
+placed by the lookup alone.
 """
 
 from __future__ import annotations
