@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.operators import bases, market, rollups
 from fareline.plans import oracle_sql as q

@@ -1,7 +1,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from fareline.plans import analysis, dashboards, report
 from tests.compare import spark_rows
