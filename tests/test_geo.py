@@ -1,4 +1,3 @@
-
 import pytest
 
 from fareline.functions.geo import to_state_plane_py
