@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from fareline.functions.geo import from_state_plane, to_state_plane
 from fareline.operators.dims import broadcast_if_small
+from fareline.session import durable
 
 POLYGON = "struct<type: string, coordinates: array<array<array<double>>>>"
 MULTIPOLYGON = "struct<type: string, coordinates: array<array<array<array<double>>>>>"
 # Grid cell edge (feet) of the shape index.
-GRID_FT = 1000.0
+GRID_FT = 2000.0
 # Points closer than this (feet) to an edge count as on the edge.
 EDGE_EPS_FT = 1e-6
 
@@ -242,7 +243,7 @@ def assign_zone(points: DataFrame, index: DataFrame, lon: str, lat: str, out: st
 def assign_zones(points: DataFrame, shapes: DataFrame, lon: str = "longitude",
                  lat: str = "latitude", out: str = "locationid") -> DataFrame:
     """Each point with the id of the zone whose shape strictly contains it."""
-    return assign_zone(points, shape_index(shapes), lon, lat, out)
+    return assign_zone(points, durable(shape_index(shapes)), lon, lat, out)
 
 
 def fill_trip_zones(trips: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -251,7 +252,7 @@ def fill_trip_zones(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     FHV rows keep their reported zone; taxi points with a NULL or zero
     coordinate get NULL.
     """
-    index = shape_index(shapes)
+    index = durable(shape_index(shapes))
     cols = trips.columns
     c = F.col
     usable = {

@@ -41,3 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df):
+    """Materialise a small derived table once in the shared checkpoint folder.
+
+    Later uses read the stored copy instead of recomputing its lineage, and a
+    lost executor cannot lose it (unlike a local checkpoint or a cache).
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
