@@ -40,26 +40,34 @@ def live_pickup_updates(batches: DataFrame) -> DataFrame:
     return ok.dropDuplicates(["key"]).select(*records.pickup_fields(F.col("raw")))
 
 
-def run_live_pickup_index(spark: SparkSession, source: str, out_root: str,
-                          glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Process all arrived batches (available-now) and return the live set.
+def start_live_pickup_index(spark: SparkSession, source: str, out_root: str,
+                            glob: str | None = None, max_files: int | None = None,
+                            processing_time: str | None = None) -> list:
+    """Start the three record-processing queries and return them.
 
     Layout under ``out_root``: ``responses``, ``counts``, ``pickups`` and
-    ``_checkpoints``.
+    ``_checkpoints``.  Without ``processing_time`` the queries process what
+    has arrived and stop (available-now); with it (for example
+    ``"30 seconds"``) they keep running.
     """
     b = read_batches(spark, source, glob, max_files)
     ck = f"{out_root}/_checkpoints"
+    outputs = (("responses", records.transform_records(records.decode_records(b)).drop("payload")),
+               ("counts", records.record_counts(b)),
+               ("pickups", live_pickup_updates(b)))
+    queries = []
+    for name, df in outputs:
+        w = (df.writeStream.format("parquet").option("path", f"{out_root}/{name}")
+             .option("checkpointLocation", f"{ck}/{name}").outputMode("append"))
+        w = w.trigger(processingTime=processing_time) if processing_time \
+            else w.trigger(availableNow=True)
+        queries.append(w.start())
+    return queries
 
-    def sink(df: DataFrame, name: str):
-        return (df.writeStream.format("parquet").option("path", f"{out_root}/{name}")
-                .option("checkpointLocation", f"{ck}/{name}").outputMode("append")
-                .trigger(availableNow=True).start())
 
-    queries = [
-        sink(records.transform_records(records.decode_records(b)).drop("payload"), "responses"),
-        sink(records.record_counts(b), "counts"),
-        sink(live_pickup_updates(b), "pickups"),
-    ]
-    for q in queries:
+def run_live_pickup_index(spark: SparkSession, source: str, out_root: str,
+                          glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process all arrived batches (available-now) and return the live set."""
+    for q in start_live_pickup_index(spark, source, out_root, glob, max_files):
         q.awaitTermination()
     return spark.read.parquet(f"{out_root}/pickups")

@@ -144,3 +144,20 @@ def test_select_over_csv(spark, scratch):
     assert [tuple(r) for r in rows] == [("1", "2", "3.5"), ("2", "1", "0.5")]
     assert sorted(json.loads(line)["passenger_count"] for part in os.listdir(out)
                   if part.endswith(".json") for line in open(os.path.join(out, part))) == ["1", "2"]
+
+
+def test_live_pickup_index_runs_continuously(spark, sf001, scratch):
+    src = os.path.join(sf001, "record_batches.parquet")
+    landing = os.path.join(scratch, "landing")
+    files = _split(src, landing, 2, "received_ts")
+    assert len(files) == 2
+    out = os.path.join(scratch, "out")
+    queries = rs.start_live_pickup_index(spark, landing, out, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = spark.read.parquet(os.path.join(out, "pickups"))
+    assert got.count() == rp.live_pickups(spark, sf001).count()
