@@ -161,3 +161,21 @@ def test_live_pickup_index_runs_continuously(spark, sf001, scratch):
             q.stop()
     got = spark.read.parquet(os.path.join(out, "pickups"))
     assert got.count() == rp.live_pickups(spark, sf001).count()
+
+
+def test_minute_count_stream_runs_continuously(spark, sf001, scratch):
+    src = os.path.join(sf001, "trip_event_stream.parquet")
+    landing = os.path.join(scratch, "landing")
+    _split(src, landing, 3, "sequence_number")
+    out = os.path.join(scratch, "out")
+    queries = counting.start_minute_count_stream(spark, landing, out, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    closed = spark_rows(spark.read.parquet(os.path.join(out, "counts")))
+    full = set(spark_rows(live.stagger_counts(spark, sf001)))
+    # windows still open when the stream stops are not written yet
+    assert closed and set(closed) <= full
