@@ -141,3 +141,17 @@ per_cab_keys AS (SELECT cab_type, COUNT(*)::BIGINT AS keys, SUM(w)::BIGINT AS wi
 SELECT p.cab_type, events, max_lateness_s, late_events, coalesce(keys, 0) AS keys,
   coalesce(windows, 0) AS windows, coalesce(split_keys, 0) AS split_keys
 FROM per_cab p LEFT JOIN per_cab_keys k ON p.cab_type IS NOT DISTINCT FROM k.cab_type"""
+
+
+OPERATOR_DASHBOARD_VIEW_SQL = f"""WITH RECURSIVE {STAGGER_BODY},
+trend AS (
+  SELECT cab_type, tpep_pickup_datetime AS minute, SUM(trips)::BIGINT AS trips FROM windows
+  WHERE tpep_pickup_datetime >= (SELECT CAST(max(arrival_ts) AS TIMESTAMP) FROM trip_event_stream)
+    - INTERVAL 10 MINUTE
+  GROUP BY ALL)
+SELECT l.cab_type, l.label,
+  coalesce(list({{'epoch_ms': epoch_ms(t.minute), 'trips': t.trips}} ORDER BY t.minute)
+           FILTER (WHERE t.minute IS NOT NULL), []) AS series
+FROM (VALUES ('yellow', 'Yellow'), ('green', 'Green'), ('fhv', 'FHV')) AS l(cab_type, label)
+LEFT JOIN trend t ON t.cab_type = l.cab_type
+GROUP BY l.cab_type, l.label"""

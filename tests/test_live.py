@@ -9,6 +9,7 @@ CASES = [
     (live.stagger_counts, live.STAGGER_COUNTS_SQL),
     (live.realtime_trend, live.REALTIME_TREND_SQL),
     (live.stream_lateness_report, live.STREAM_LATENESS_REPORT_SQL),
+    (live.operator_dashboard_view, live.OPERATOR_DASHBOARD_VIEW_SQL),
 ]
 
 
