@@ -14,7 +14,7 @@ from fareline.operators import zones as zops
 from fareline.operators.dims import broadcast_if_small
 from fareline.plans.common import canonical, zones
 from fareline.session import new_work_dir, use_utc
-from fareline.sources.tables import read_table
+from fareline.sources.tables import read_table, spread
 from fareline.sources.writers import read_trips, write_trips
 
 
@@ -83,7 +83,7 @@ FROM taxi_zones z LEFT JOIN ({ZONE_CENTRES_BODY}) c ON c.locationid = z.location
 def assign_zones(spark: SparkSession, root: str) -> DataFrame:
     """Each driver ping with the zone whose shape contains its position."""
     use_utc(spark)
-    pings = read_table(spark, root, "driver_pings", schemas.DRIVER_PING)
+    pings = spread(read_table(spark, root, "driver_pings", schemas.DRIVER_PING))
     return zops.assign_zones(pings, shapes(spark, root))
 
 
@@ -117,5 +117,5 @@ def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
 def driver_supply_by_zone(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
     """Available drivers per zone and ten-minute slot, pings placed in zones."""
     use_utc(spark)
-    pings = read_table(spark, root, "driver_pings", schemas.DRIVER_PING)
+    pings = spread(read_table(spark, root, "driver_pings", schemas.DRIVER_PING))
     return zops.driver_supply(zops.assign_zones(pings, shapes(spark, root)), minutes)
