@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language_id, license_scan, mixture, quality_rules, secret_scan, simhash_dedup
+from fareline.llm import language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def tokenizer_file() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document.
 
@@ -85,3 +92,8 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     found = simhash_dedup.near_duplicates(read_documents(spark, root), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences."""
+    return packing.pack_documents(read_documents(spark, root), tokenizer_file())
