@@ -1,10 +1,10 @@
 """Packing token pieces into fixed-length sequences by cutting-stock column generation.
 
 Documents are cut into full, half and quarter sequences and one short rest, so that
-every gap can be filled.  A linear programme
-over the histogram of lengths chooses patterns (which lengths share a sequence); dynamic
-programming over a knapsack prices new patterns.  Patterns are rounded down, what is
-left is packed best-fit, and the ranked pieces of each length take their places.
+every gap can be filled.  A linear programme over the histogram of lengths chooses
+patterns (which lengths share a sequence); dynamic programming over a knapsack prices
+new patterns.  Patterns are rounded down, what is left is packed best-fit, and the
+ranked pieces of each length take their places.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,14 +33,14 @@ UNIT = 8
 SLICES = 256
 _CACHED_WORDS = 1_000_000
 
-# Chunks of plain Latin letters, digits and punctuation split the same way on their own.
-_PLAIN = re.compile(r"""[A-Za-z0-9À-ÖØ-öø-ÿ!"#$%&()*+,\-./:;=>?@\[\]\\^_`{|}~]+""")
-_PIECES = re.compile(r"[a-zà-öø-ÿ]+|[0-9]|[^a-z0-9à-öø-ÿ]+")
+# Chunks of Latin letters, digits and most punctuation split into words by one simple rule.
+_NOT_PLAIN = re.compile(r"""[^A-Za-z0-9À-ÖØ-öø-ÿ!"#$%&()*+,\-./:;=>?@\[\]\\^_`{|}~ \t\n\r]""")
+_PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space to Python only
 
 
-class WordEncoder:
-    """Token ids of whole texts, remembering each word.
+class WordEncoder(dict):
+    """Token ids of whole texts; maps each white-space separated chunk to its ids.
 
     For a tokenizer that drops white space and encodes words apart from each other;
     the ids are those of encoding the text at once.
@@ -48,9 +49,10 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.plain = False
         # Byte-level vocabularies write each byte as one printable character.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -59,25 +61,29 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         if (ids := self.words.get(word)) is None:
             tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.shown))
-            ids = self.words[word] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+            ids = self.words[word] = array("I", [t.id for t in tokens]).tobytes()
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self.plain or not _NOT_PLAIN.search(chunk):
+            ids = b"".join(map(self._word, _PIECES.findall(chunk.lower())))
+        else:
+            ids = self._whole(chunk)
+        self[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
+        """Unsigned 32-bit ids in little-endian machine order."""
         if _SEPARATORS.search(text):
             return self._whole(text)
-        chunks, known = text.split(), self.chunks
-        for chunk in set(chunks).difference(known):
-            known[chunk] = (b"".join(map(self._word, _PIECES.findall(chunk.lower())))
-                            if _PLAIN.fullmatch(chunk) else self._whole(chunk))
-        ids = b"".join(map(known.__getitem__, chunks))
-        if len(known) > _CACHED_WORDS:
-            known.clear()
+        if len(self) > _CACHED_WORDS:
+            self.clear()
             self.words.clear()
-        return ids
+        self.plain = not _NOT_PLAIN.search(text)
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, text: str = "text") -> DataFrame:
