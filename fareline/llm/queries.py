@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup
+from fareline.llm import fingerprints, language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup
+from fareline.llm.storage import stored
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +88,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.predict_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _hex(fingerprint: str) -> Column:
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of a half-edited copy, with their likeness.
+
+    For every hundredth document, ``n_near`` counts the distinct fingerprints in the
+    corpus within three bits of its own.
+    """
+    found = stored(fingerprints.edited_fingerprints(read_documents(spark, root)), "fingerprints")
+    asked = found.filter(F.col("doc_id") % 100 == 0)
+    near = fingerprints.near_fingerprints(found.select("fingerprint"), asked.select("fingerprint"), radius=3)
+    counts = asked.select("doc_id", "fingerprint").join(
+        near.groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near")), "fingerprint")
+    own = F.col("fingerprint")
+    return found.join(counts.select("doc_id", "n_near"), "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", _hex("fingerprint").alias("fingerprint"),
+        _hex("edited_fingerprint").alias("edited_fingerprint"),
+        fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"), "n_near")
+
+
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Bit fingerprint of every document and the smallest id of its group of near duplicates."""
     found = simhash_dedup.near_duplicates(read_documents(spark, root), shingle_words=4, max_bits=4)
-    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                        "component_id")
+    return found.select("doc_id", _hex("fingerprint").alias("fingerprint"), "component_id")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
