@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import fingerprints, language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup
+from fareline.llm import fingerprints, language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup, suffix_dedup
 from fareline.llm.storage import stored
 
 
@@ -120,3 +120,11 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences."""
     return packing.pack_documents(read_documents(spark, root), tokenizer_file())
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings that stand earlier in the corpus."""
+    found = suffix_dedup.remove_repeated_substrings(read_documents(spark, root))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", (F.length("kept") + lost).alias("n_bytes"), lost.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
