@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Documents in one window when neighbours are looked up.
 RUN_LENGTH = 1000
+#: Runs are described in one small row each, which are broadcast up to this many.
+BROADCAST_ROWS = 1_000_000
 
 
 def term_hashes(text: Column) -> Column:
@@ -65,8 +67,8 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / 64
 
 
-def _runs(docs: DataFrame, key: str) -> DataFrame:
-    """Adds ``_run``: consecutive ranges of the key with about RUN_LENGTH rows each."""
+def _runs(docs: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Adds ``_run``, consecutive ranges of the key with about RUN_LENGTH rows each; and their number."""
     steps = 64
     count, bounds = docs.agg(F.count("*"), F.percentile_approx(
         key, [i / steps for i in range(steps + 1)], 10_000)).first()
@@ -75,7 +77,7 @@ def _runs(docs: DataFrame, key: str) -> DataFrame:
     for i, (low, high) in enumerate(zip((bounds or [])[:-1], (bounds or [])[1:])):
         part = F.floor((k - low) / max(high - low, 1) * inner)
         run = F.when(F.col(key) >= low, i * inner + F.least(part, F.lit(inner - 1))).otherwise(run)
-    return docs.withColumn("_run", run)
+    return docs.withColumn("_run", run), steps * inner + 1
 
 
 def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,11 +92,13 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     is also sent to the run before.  Null texts count as empty.  Null keys come first;
     rows with equal keys are ordered by their text's hash.
     """
-    ranged = _runs(docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text")), key)
+    ranged, runs = _runs(docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text")), key)
     order, everything = Window.orderBy("_from"), Window.partitionBy()  # one row per run
     heads = ranged.groupBy(F.col("_run").alias("_from")).agg(F.min(key).alias("_head")).select(
         F.when(F.col("_from") >= 0, F.col("_head")).alias("_head"), "_from",
         F.coalesce(F.lag("_from").over(order), F.max("_from").over(everything)).alias("_to"))
+    if runs <= BROADCAST_ROWS:  # otherwise their texts would be shuffled for this join too
+        heads = F.broadcast(heads)
     firsts = ranged.join(heads, (F.col("_run") == F.col("_from")) & F.col(key).eqNullSafe(F.col("_head")))
     rows = (ranged.withColumn("_copy", F.lit(False))
             .unionByName(firsts.select(key, "text", F.col("_to").alias("_run"), F.lit(True).alias("_copy"))))

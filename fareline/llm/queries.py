@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import fingerprints, language_id, license_scan, mixture, packing, quality_rules, secret_scan, simhash_dedup, suffix_dedup
+from fareline.llm import (fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
+                          quality_rules, secret_scan, simhash_dedup, suffix_dedup)
 from fareline.llm.storage import stored
 
 
@@ -128,3 +129,8 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", (F.length("kept") + lost).alias("n_bytes"), lost.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words or more that stand, nearly equal, in an earlier document too."""
+    return passage_dedup.near_duplicate_passages(read_documents(spark, root))
