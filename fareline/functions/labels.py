@@ -16,7 +16,9 @@ def percent_label(n: Column, d: Column) -> Column:
     """
     nd = n.cast("decimal(38,0)")
     dd = d.cast("decimal(38,0)")
-    q = F.floor((F.abs(nd) * 200 + dd) / (dd * 2)).cast("long")
+    top, bottom = F.abs(nd) * 200 + dd, dd * 2
+    # Without its remainder the division is exact; it would round a near half up otherwise.
+    q = ((top - top % F.when(bottom != 0, bottom)) / F.when(bottom != 0, bottom)).cast("long")
     signed = F.when(nd < 0, -q).otherwise(q)
     return F.when(n.isNotNull() & d.isNotNull() & (d != 0),
                   F.concat(signed.cast("string"), F.lit("%")))

@@ -53,3 +53,14 @@ def source_month(source_file: Column) -> Column:
     """The ``YYYY-MM`` a monthly feed file is named for."""
     m = F.regexp_extract(source_file, MONTH_IN_NAME, 1)
     return F.when(m != "", m)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether nothing but white space follows the JSON value in ``text``.
+
+    JSON parsing stops at the end of the first value.  Inside an array and before a
+    further member, text after the value breaks one of the two; NULL counts as false.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(alone & closed, F.lit(False))

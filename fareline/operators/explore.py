@@ -178,9 +178,9 @@ def select_over_csv(spark: SparkSession, path: str, sql: str, view: str = "s3obj
     return result
 
 
-# The sample projection over a raw green feed file.
-SAMPLE_SELECT = ("SELECT passenger_count, payment_type, trip_distance FROM s3object s "
-                 "WHERE s.passenger_count > '0' LIMIT 100")
+# A sample request: some of a green feed file's airport trips (rate codes 2 and 3).
+SAMPLE_SELECT = ("SELECT lpep_pickup_datetime, rate_code_id, total_amount FROM s3object "
+                 "WHERE trim(rate_code_id) IN ('2', '3') LIMIT 50")
 
 
 def storage_report(listing: DataFrame, match: str = "", size_mb: int = 0) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.operators import bases, market, rollups
 from fareline.plans import oracle_sql as q
 from fareline.plans.common import dwl, fhv_with_base, raw, zones
+from fareline.session import new_work_dir
 from fareline.sources.tables import read_table
+from fareline.sources.writers import export_csv
 
 
 def daily_with_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -133,72 +136,17 @@ def uber_vs_lyft(spark: SparkSession, root: str) -> DataFrame:
     return market.uber_vs_lyft(dwl(spark, root))
 
 
-_ERA_SQL = " ".join(
-    f"WHEN date BETWEEN DATE '{a}' AND DATE '{b}' THEN '{e}'" for e, a, b in market.STRIKE_ERAS)
-
-UBER_VS_LYFT_BODY = f"""
-SELECT era, pickup_location_id,
-  SUM(CASE WHEN car_type = 'uber' THEN trips END) / SUM(trips) AS uber_share,
-  SUM(CASE WHEN car_type = 'lyft' THEN trips END) / SUM(trips) AS lyft_share,
-  SUM(CASE WHEN car_type = 'uber' THEN trips END)::BIGINT AS uber_trips,
-  SUM(CASE WHEN car_type = 'lyft' THEN trips END)::BIGINT AS lyft_trips,
-  SUM(trips)::BIGINT AS total_trips, COUNT(DISTINCT date)::BIGINT AS days
-FROM (SELECT *, CASE {_ERA_SQL} END AS era FROM dwl
-      WHERE car_type IN ('uber', 'lyft') AND date >= DATE '2016-01-01' AND date < DATE '2018-01-01')
-GROUP BY era, pickup_location_id"""
-
-UBER_VS_LYFT_SQL = q.with_dwl(UBER_VS_LYFT_BODY)
-
-
 def uber_vs_lyft_carto_data(spark: SparkSession, root: str, min_trips: int = 250) -> DataFrame:
     """Lyft share per era and its change across the strike week, per zone, for a map."""
     return market.uber_vs_lyft_carto_data(market.uber_vs_lyft(dwl(spark, root)),
                                           zones(spark, root), min_trips)
 
 
-def _label_sql(n: str, d: str) -> str:
-    return (f"CASE WHEN ({n}) IS NOT NULL AND ({d}) IS NOT NULL AND ({d}) <> 0 THEN "
-            f"CAST(sign(CAST({n} AS HUGEINT)) * ((200 * abs(CAST({n} AS HUGEINT)) + CAST({d} AS HUGEINT)) "
-            f"// (2 * CAST({d} AS HUGEINT))) AS VARCHAR) || '%' END")
-
-
-UBER_VS_LYFT_CARTO_DATA_SQL = q.with_dwl(f""", s AS ({UBER_VS_LYFT_BODY}),
-w AS (
-  SELECT pickup_location_id AS locationid,
-    MAX(CASE WHEN era = 'pre_strike' THEN lyft_share END) AS pre,
-    MAX(CASE WHEN era = 'post_strike' THEN lyft_share END) AS post,
-    MAX(CASE WHEN era = 'rest_of_2017' THEN lyft_share END) AS rest,
-    MAX(CASE WHEN era = '2016' THEN lyft_share END) AS y2016,
-    MAX(CASE WHEN era = 'pre_strike' THEN lyft_trips END) AS lpre,
-    MAX(CASE WHEN era = 'pre_strike' THEN total_trips END) AS tpre,
-    MAX(CASE WHEN era = 'post_strike' THEN lyft_trips END) AS lpost,
-    MAX(CASE WHEN era = 'post_strike' THEN total_trips END) AS tpost,
-    MAX(CASE WHEN era = 'rest_of_2017' THEN lyft_trips END) AS lrest,
-    MAX(CASE WHEN era = 'rest_of_2017' THEN total_trips END) AS trest,
-    MAX(CASE WHEN era = '2016' THEN lyft_trips END) AS l2016,
-    MAX(CASE WHEN era = '2016' THEN total_trips END) AS t2016
-  FROM s WHERE pickup_location_id IS NOT NULL GROUP BY pickup_location_id)
-SELECT w.locationid, z.zone, z.borough,
-  CASE WHEN pre IS NULL AND post IS NULL THEN NULL ELSE coalesce(post, 0) - coalesce(pre, 0) END
-    AS lyft_share_change,
-  pre AS pre_strike_lyft_share, post AS post_strike_lyft_share,
-  rest AS rest_of_2017_lyft_share, y2016 AS lyft_share_2016,
-  CASE WHEN pre IS NOT NULL AND post IS NOT NULL
-       THEN {_label_sql('CAST(lpost AS HUGEINT) * tpre - CAST(lpre AS HUGEINT) * tpost', 'CAST(tpost AS HUGEINT) * tpre')}
-       WHEN post IS NOT NULL THEN {_label_sql('lpost', 'tpost')}
-       WHEN pre IS NOT NULL THEN {_label_sql('-lpre', 'tpre')} END AS lyft_share_change_pct,
-  CASE WHEN pre IS NOT NULL THEN {_label_sql('lpre', 'tpre')} END AS pre_strike_lyft_share_pct,
-  CASE WHEN post IS NOT NULL THEN {_label_sql('lpost', 'tpost')} END AS post_strike_lyft_share_pct,
-  CASE WHEN rest IS NOT NULL THEN {_label_sql('lrest', 'trest')} END AS rest_of_2017_lyft_share_pct,
-  CASE WHEN y2016 IS NOT NULL THEN {_label_sql('l2016', 't2016')} END AS lyft_share_2016_pct
-FROM w JOIN taxi_zones z ON z.locationid = w.locationid
-WHERE tpre > 250
-ORDER BY lyft_share_change DESC NULLS FIRST, w.locationid""")
-
-
 def zones_simple(spark: SparkSession, root: str) -> DataFrame:
-    """The zone list as id, name and borough, ordered by id."""
-    return zones(spark, root).select("locationid", "zone", "borough").orderBy("locationid")
+    """The zone list as id, name and borough, ordered by id; also exported as headered CSV."""
+    listed = zones(spark, root).select("locationid", "zone", "borough")
+    export_csv(listed, new_work_dir(spark, "zones_simple"), [F.asc("locationid")])
+    return listed.orderBy("locationid")
 
 
 ZONES_SIMPLE_SQL = "SELECT locationid, zone, borough FROM taxi_zones ORDER BY locationid"

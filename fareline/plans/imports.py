@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline import schemas
 from fareline.functions.parse import source_month
 from fareline.operators import normalize, rollups
 from fareline.plans import oracle_sql as q
 from fareline.plans.common import raw
 from fareline.session import new_work_dir
-from fareline.sources.writers import read_trips, write_daily, write_trips
+from fareline.sources.writers import clear_months, read_trips, write_daily, write_trips
 
 
 def loaded_months(feed_raw: DataFrame) -> list:
@@ -36,13 +37,18 @@ def import_feed(spark: SparkSession, feed: str, feed_raw: DataFrame, trips_root:
         rows = rows.filter(source_month(F.col("source_file")).isin(*months))
     else:
         months = loaded_months(rows)
-    write_trips(normalize.normalize_feed(rows, feed), trips_root)
+    trips = normalize.normalize_feed(rows, feed)
+    write_trips(trips, trips_root)
+    kept = {r[0] for r in trips.select("source_month").distinct().collect()}
+    clear_months(spark, trips_root, feed, [m for m in months if m not in kept], schemas.CANONICAL_TRIPS)
     written = read_trips(spark, trips_root).filter(F.col("cab_type") == feed)
     present = [m for m in months if m is not None]
     cond = F.col("source_month").isin(*present) if present else F.lit(False)
     if None in months:
         cond = cond | F.col("source_month").isNull()
-    write_daily(rollups.daily_rollup_by_load(written.filter(cond)), daily_root)
+    daily = rollups.daily_rollup_by_load(written.filter(cond))
+    write_daily(daily, daily_root)
+    clear_months(spark, daily_root, feed, [m for m in months if m not in kept], daily.schema)
     return months
 
 

@@ -3,6 +3,8 @@ the real-time trend and the operator dashboard."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,11 @@ windows AS (
 STAGGER_COUNTS_SQL = f"WITH RECURSIVE {STAGGER_BODY}\nSELECT * FROM windows"
 
 
-def realtime_trend(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
-    """Trips per cab type and minute over the last minutes before the latest arrival."""
+def realtime_trend(spark: SparkSession, root: str, minutes: int = 10,
+                   now: datetime | None = None) -> DataFrame:
+    """Trips per cab type and minute over the last minutes before ``now`` (default: the latest arrival)."""
     recs = stream_records(spark, root)
-    now = recs.select(F.max("arrival_ts")).scalar()
+    now = recs.select(F.max("arrival_ts")).scalar() if now is None else F.lit(now)
     return dashboard.realtime_trend(events.stagger_counts(events.parse_trip_events(recs)),
                                     minutes, now)
 
@@ -115,9 +118,10 @@ WHERE tpep_pickup_datetime >= (SELECT CAST(max(arrival_ts) AS TIMESTAMP) FROM tr
 GROUP BY ALL"""
 
 
-def operator_dashboard_view(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+def operator_dashboard_view(spark: SparkSession, root: str, minutes: int = 10,
+                            now: datetime | None = None) -> DataFrame:
     """The operator chart: per dashboard cab type, trips per minute lately."""
-    return dashboard.minute_series(realtime_trend(spark, root, minutes))
+    return dashboard.minute_series(realtime_trend(spark, root, minutes, now))
 
 
 def stream_lateness_report(spark: SparkSession, root: str) -> DataFrame:

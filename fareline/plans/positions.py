@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.operators import nearby
 from fareline.session import new_work_dir
@@ -22,6 +23,16 @@ def upsert_positions(spark: SparkSession, pings: DataFrame, out_path: str,
     return spark.read.parquet(out_path)
 
 
-def upsert_positions_job(spark: SparkSession, pings: DataFrame) -> DataFrame:
-    """Build the position table from all pings in one merge, in a fresh folder."""
-    return upsert_positions(spark, pings, new_work_dir(spark, "driver_positions"))
+def upsert_positions_job(spark: SparkSession, pings: DataFrame, current_path: str | None = None) -> DataFrame:
+    """Merge pings into the table at ``current_path`` as a new version in a fresh folder.
+
+    Without a current table, one is built from the first day's pings and the later
+    pings are merged into it, as a daily run would.
+    """
+    if current_path is None:
+        current_path = new_work_dir(spark, "driver_positions")
+        day = F.to_date("ping_ts")
+        first = F.lit(pings.agg(F.min(day)).first()[0])
+        upsert_positions(spark, pings.filter(day == first), current_path)
+        pings = pings.filter(day > first)
+    return upsert_positions(spark, pings, new_work_dir(spark, "driver_positions"), current_path)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fareline import schemas
 
@@ -36,6 +36,18 @@ def write_daily(daily: DataFrame, root: str, mode: str = "overwrite") -> None:
      .parquet(root))
 
 
+def clear_months(spark: SparkSession, root: str, feed: str, months: list, schema: StructType) -> None:
+    """Replace a feed's months by nothing, for loads from which no row was left.
+
+    A dynamic overwrite only replaces partitions that it has rows for.
+    """
+    fields = [f for f in schema if f.name not in schemas.TRIP_PARTITIONS]
+    for month in months:
+        value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        (spark.createDataFrame([], StructType(fields)).write.mode("overwrite")
+         .parquet(f"{root}/cab_type={feed}/source_month={value}"))
+
+
 def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     """Headered CSV; with ``order_by`` the rows are written in that order.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,13 +24,17 @@ OUT_SCHEMA = ("cab_type string, pickup_location_id int, minute_us long, "
               "window_open_us long, trips long")
 STATE_SCHEMA = "minute_us array<long>, open_us array<long>, trips array<long>"
 WIDTH_US = events.WINDOW_SECONDS * 1_000_000
+# The file source skips files much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+# How far one shard's arrival times may lie behind another's; later records are lost.
+LATEST_SHARD = "1 hour"
 _COLS = ["cab_type", "pickup_location_id", "minute_us", "window_open_us", "trips"]
 
 
 def read_stream_records(spark: SparkSession, source: str, glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Stream records landed as Parquet files, read with an explicit schema."""
-    reader = spark.readStream.schema(schemas.STREAM_RECORD)
+    reader = spark.readStream.schema(schemas.STREAM_RECORD).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -112,7 +117,7 @@ def _stagger_step(key: tuple, pdfs: Iterator[pd.DataFrame],
     yield _windows_frame(key, out)
 
 
-def stagger_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def stagger_stream(records: DataFrame, delay: str = LATEST_SHARD) -> DataFrame:
     """Streaming stagger counts: closed windows are emitted once (append).
 
     Redelivered records collapse by (shard, sequence number) within the
@@ -137,7 +142,7 @@ def _as_counts(df: DataFrame) -> DataFrame:
                      "trips")
 
 
-def quarantine_stream(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def quarantine_stream(records: DataFrame, delay: str = LATEST_SHARD) -> DataFrame:
     """Records whose payload is not a JSON object, with their stream position."""
     once = (records.withWatermark("arrival_ts", delay)
             .dropDuplicatesWithinWatermark(["shard_id", "sequence_number"]))
@@ -169,7 +174,8 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def start_minute_count_stream(spark: SparkSession, source: str, out_root: str,
                               glob: str | None = None, max_files: int | None = None,
-                              processing_time: str | None = None) -> list:
+                              processing_time: str | None = None,
+                              delay: str = LATEST_SHARD) -> list:
     """Start the counting job's two queries and return them.
 
     Layout under ``out_root``: ``counts`` (closed windows, exactly-once file
@@ -180,8 +186,8 @@ def start_minute_count_stream(spark: SparkSession, source: str, out_root: str,
     """
     records = read_stream_records(spark, source, glob, max_files)
     ck = f"{out_root}/_checkpoints"
-    outputs = (("counts", _as_counts(stagger_stream(records))),
-               ("quarantine", quarantine_stream(records)))
+    outputs = (("counts", _as_counts(stagger_stream(records, delay))),
+               ("quarantine", quarantine_stream(records, delay)))
     queries = []
     for name, df in outputs:
         w = (df.writeStream.format("parquet").option("path", f"{out_root}/{name}")
@@ -194,14 +200,14 @@ def start_minute_count_stream(spark: SparkSession, source: str, out_root: str,
 
 def run_minute_count_stream(spark: SparkSession, source: str, out_root: str,
                             glob: str | None = None, max_files: int | None = None,
-                            drain: bool = True) -> DataFrame:
+                            drain: bool = True, delay: str = LATEST_SHARD) -> DataFrame:
     """Run the counting job over all arrived input (available-now trigger).
 
     With ``drain`` the windows still open when the input ended are written to
     ``<out_root>/open`` (replaced by each drain).  Returns the minute-count
     table: closed windows plus the drained ones.
     """
-    for q in start_minute_count_stream(spark, source, out_root, glob, max_files):
+    for q in start_minute_count_stream(spark, source, out_root, glob, max_files, delay=delay):
         q.awaitTermination()
     if drain:
         _as_counts(open_windows(spark, f"{out_root}/_checkpoints/counts")).write \
@@ -210,12 +216,18 @@ def run_minute_count_stream(spark: SparkSession, source: str, out_root: str,
 
 
 def minute_count_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """Closed windows, and those drained while open that have not been closed since."""
     counts = spark.read.parquet(f"{out_root}/counts")
     try:
         opened = spark.read.parquet(f"{out_root}/open")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return counts
-    return counts.unionByName(opened)
+    keys = ["cab_type", "pickup_location_id", "tpep_pickup_datetime", "window_open"]
+    closed = counts.select([F.col(k).alias(f"closed_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"closed_{k}")) for k in keys]
+    return counts.unionByName(opened.join(closed, same, "left_anti"))
 
 
 def watermarked_minute_counts(records: DataFrame, delay: str = "10 minutes") -> DataFrame:

@@ -19,7 +19,7 @@ from fareline.operators import records
 
 def read_batches(spark: SparkSession, source: str, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.RECORD_BATCH)
+    reader = spark.readStream.schema(schemas.RECORD_BATCH).option("maxFileAge", "36500d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

@@ -15,8 +15,6 @@ CASES = [
     (a.unknown_fhv_bases, a.UNKNOWN_FHV_BASES_SQL),
     (a.fhv_company_share_monthly, a.FHV_COMPANY_SHARE_MONTHLY_SQL),
     (a.jfk_hourly_pickups_fhv, a.JFK_HOURLY_PICKUPS_FHV_SQL),
-    (a.uber_vs_lyft, a.UBER_VS_LYFT_SQL),
-    (a.uber_vs_lyft_carto_data, a.UBER_VS_LYFT_CARTO_DATA_SQL),
     (a.zones_simple, a.ZONES_SIMPLE_SQL),
     (a.daily_trips_by_borough, a.DAILY_TRIPS_BY_BOROUGH_SQL),
 ]

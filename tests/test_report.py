@@ -44,7 +44,9 @@ def test_carto_export_order(spark, sf001):
 
 
 def test_sql_endpoint_binds_parameters(spark, sf001):
-    got = report.sql_query_endpoint(spark, sf001)
+    trend = "SELECT cab_type, date, SUM(trips) FROM daily WHERE date >= :start AND date < :end GROUP BY 1, 2"
+    got = report.sql_query_endpoint(spark, sf001, trend)
+    assert report.sql_query_endpoint(spark, sf001).count() == 7
     want = dashboards.daily_trend(spark, sf001, "2017-01-01", "2017-01-31")
     assert spark_rows(got) == spark_rows(want)
     minute = report.sql_query_endpoint(

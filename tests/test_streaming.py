@@ -133,14 +133,15 @@ def test_watermarked_counts_never_exceed_minute_counts(spark, sf001, scratch):
 
 
 def test_select_over_csv(spark, scratch):
-    from fareline.operators.explore import SAMPLE_SELECT, select_over_csv
+    from fareline.operators.explore import select_over_csv
     path = os.path.join(scratch, "feed.csv")
     # Made-up feed file for the test.
     with open(path, "w") as f:
         f.write("passenger_count,payment_type,trip_distance,fare_amount\n")
         f.write("1,2,3.5,10\n0,1,1.0,5\n,1,2.0,7\n2,1,0.5,4\n")
     out = os.path.join(scratch, "out")
-    rows = select_over_csv(spark, path, SAMPLE_SELECT, out=out).collect()
+    select = "SELECT passenger_count, payment_type, trip_distance FROM s3object WHERE fare_amount IN (4, 10)"
+    rows = select_over_csv(spark, path, select, out=out).collect()
     assert [tuple(r) for r in rows] == [("1", "2", "3.5"), ("2", "1", "0.5")]
     assert sorted(json.loads(line)["passenger_count"] for part in os.listdir(out)
                   if part.endswith(".json") for line in open(os.path.join(out, part))) == ["1", "2"]
