@@ -31,7 +31,7 @@ CUTS = (CAPACITY, CAPACITY // 2, CAPACITY // 4)
 #: Lengths are rounded up to this many tokens in the programme.
 UNIT = 8
 SLICES = 256
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 
 # Chunks of Latin letters, digits and most punctuation split into words by one simple rule.
 _NOT_PLAIN = re.compile(r"""[^A-Za-z0-9À-ÖØ-öø-ÿ!"#$%&()*+,\-./:;=>?@\[\]\\^_`{|}~ \t\n\r]""")

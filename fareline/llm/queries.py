@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fareline.llm import (fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
                           quality_rules, secret_scan, simhash_dedup, suffix_dedup)
-from fareline.llm.storage import stored
+from fareline.llm.storage import stored, use_small_batches
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
