@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fareline import schemas
-from fareline.functions.parse import parse_time
+from fareline.functions.parse import is_one_json_value, parse_time
 
 # Python workers receive this module's functions by value, so executors need
 # no copy of the package on their path.
@@ -80,7 +80,8 @@ def typed_events(records: DataFrame) -> DataFrame:
             c = parse_time(_text(c), trim=False)
         fields.append(c.alias(f.name))
     return records.select("sequence_number", "shard_id", "arrival_ts", "payload",
-                          is_json_object(F.try_parse_json("payload")).alias("is_object"),
+                          (is_json_object(F.try_parse_json("payload"))
+                           & is_one_json_value(F.col("payload"))).alias("is_object"),
                           *fields)
 
 
@@ -97,11 +98,24 @@ def parse_trip_events(records: DataFrame) -> DataFrame:
 
 
 def quarantined_events(records: DataFrame) -> DataFrame:
-    """Records whose payload is not a JSON object, with their stream position."""
-    once = records.dropDuplicates(["shard_id", "sequence_number"])
+    """Distinct stream records that typing drops (``not_object``) or damages (``bad_fields``).
+
+    A field is bad when the payload has a value for it that typing turned into NULL;
+    ``bad_fields`` names them in ascending order.  Missing, null and extra fields are no fault.
+    """
+    typed = typed_events(records.dropDuplicates(["shard_id", "sequence_number"]))
     v = F.try_parse_json("payload")
-    return once.filter(~is_json_object(v)).select("shard_id", "sequence_number",
-                                                  "arrival_ts", "payload")
+
+    def lost(name: str) -> Column:
+        sent = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+        return F.when(F.col(name).isNull() & sent.isNotNull() & (sent != "VOID"), F.lit(name))
+
+    bad = F.array_compact(F.array(*[lost(name) for name in sorted(schemas.TRIP_EVENT.names)]))
+    found = typed.select("shard_id", "sequence_number", "arrival_ts", "payload", "is_object", F.when(
+        F.col("is_object"), bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"))
+    return found.filter(~F.col("is_object") | (F.size("bad_fields") > 0)).select(
+        "shard_id", "sequence_number", "arrival_ts", "payload",
+        F.when(F.col("is_object"), "bad_fields").otherwise("not_object").alias("reason"), "bad_fields")
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
@@ -218,6 +232,18 @@ def stagger_counts(events: DataFrame) -> DataFrame:
         "trips")
 
 
+def stagger_counts_by_arrival_hour(windows: DataFrame) -> DataFrame:
+    """Stagger windows, their trips and repeated windows per cab type and the hour they opened.
+
+    A repeated window is any but the first of its key: an extra count that lateness causes.
+    """
+    first = F.min("window_open").over(Window.partitionBy(*KEY))
+    return (windows.withColumn("repeated", F.col("window_open") > first)
+            .groupBy("cab_type", F.date_trunc("hour", "window_open").alias("arrival_hour"))
+            .agg(F.count("*").alias("windows"), F.sum("trips").alias("trips"),
+                 F.count_if("repeated").alias("repeat_windows")))
+
+
 def lateness_report(events: DataFrame, windows: DataFrame) -> DataFrame:
     """Per cab type: event count, worst lateness, late events, keys, windows and
     keys split over several stagger windows."""

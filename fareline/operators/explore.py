@@ -183,6 +183,34 @@ SAMPLE_SELECT = ("SELECT lpep_pickup_datetime, rate_code_id, total_amount FROM s
                  "WHERE trim(rate_code_id) IN ('2', '3') LIMIT 50")
 
 
+def pending_loads(listing: DataFrame) -> DataFrame:
+    """Feed months whose raw files are new, or newer than the trips written from them.
+
+    Raw files are named ``trip data/<feed>_tripdata_<month>*.csv``, written ones
+    ``trips/cab_type=<feed>/source_month=<month>/*.parquet``; other objects are ignored.
+    """
+    feed, month = "(yellow|green|fhv)", r"([0-9]{4}-(?:0[1-9]|1[0-2]))"
+    shapes = {"raw": rf"(?s)\Atrip data/{feed}_tripdata_{month}.*\.csv\z",
+              "written": rf"(?s)\Atrips/cab_type={feed}/source_month={month}/.*\.parquet\z"}
+    kind, names = F.lit(None).cast("string"), [F.lit(None).cast("string")] * 2
+    for name, shape in shapes.items():
+        hit = F.col("key").rlike(shape)
+        kind = F.when(hit, name).otherwise(kind)
+        names = [F.when(hit, F.regexp_extract("key", shape, i + 1)).otherwise(n) for i, n in enumerate(names)]
+    found = listing.select(kind.alias("kind"), names[0].alias("feed"), names[1].alias("source_month"),
+                           "size", "last_modified").filter(F.col("kind").isNotNull())
+    is_raw = F.col("kind") == "raw"
+    months = found.groupBy("feed", "source_month").agg(
+        F.count_if(is_raw).alias("raw_files"),
+        F.coalesce(F.sum(F.when(is_raw, F.col("size"))), F.lit(0)).alias("raw_bytes"),
+        F.max(F.when(is_raw, F.col("last_modified"))).alias("newest_raw"),
+        F.max(F.when(~is_raw, F.col("last_modified"))).alias("newest_written"),
+        F.count_if(~is_raw).alias("_written"))
+    reason = F.when(F.col("_written") == 0, "new").when(F.col("newest_raw") > F.col("newest_written"), "changed")
+    return (months.withColumn("reason", reason).filter((F.col("raw_files") > 0) & F.col("reason").isNotNull())
+            .select("feed", "source_month", "reason", "raw_files", "raw_bytes", "newest_raw", "newest_written"))
+
+
 def storage_report(listing: DataFrame, match: str = "", size_mb: int = 0) -> DataFrame:
     """Count and bytes of objects whose key contains ``match`` (case-sensitive;
     empty matches all) and, when ``size_mb > 0``, whose size is at most that

@@ -9,7 +9,7 @@ written (partition-pruned read), not by recomputing the normalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import schemas
@@ -18,7 +18,11 @@ from fareline.operators import normalize, rollups
 from fareline.plans import oracle_sql as q
 from fareline.plans.common import raw
 from fareline.session import new_work_dir
-from fareline.sources.writers import clear_months, read_trips, write_daily, write_trips
+from fareline.sources.tables import read_feed_csv
+from fareline.sources.writers import clear_months, materialize, read_trips, write_daily, write_trips
+
+
+FEEDS = ("yellow", "green", "fhv")
 
 
 def loaded_months(feed_raw: DataFrame) -> list:
@@ -26,6 +30,12 @@ def loaded_months(feed_raw: DataFrame) -> list:
     return [r[0] for r in feed_raw.select(source_month(F.col("source_file"))).distinct().collect()]
 
 
+def _in_months(month: Column, months: list) -> Column:
+    """Whether ``month`` is one of ``months``, which may hold None."""
+    found = month.isin(*[m for m in months if m is not None])
+    return F.coalesce(found, F.lit(None in months))
+
+
 def import_feed(spark: SparkSession, feed: str, feed_raw: DataFrame, trips_root: str,
                 daily_root: str, months: list | None = None) -> list:
     """Load ``feed`` rows of the given source months (default: all present).
@@ -34,7 +44,7 @@ def import_feed(spark: SparkSession, feed: str, feed_raw: DataFrame, trips_root:
     """
     rows = feed_raw
     if months is not None:
-        rows = rows.filter(source_month(F.col("source_file")).isin(*months))
+        rows = rows.filter(_in_months(source_month(F.col("source_file")), months))
     else:
         months = loaded_months(rows)
     trips = normalize.normalize_feed(rows, feed)
@@ -42,16 +52,32 @@ def import_feed(spark: SparkSession, feed: str, feed_raw: DataFrame, trips_root:
     kept = {r[0] for r in trips.select("source_month").distinct().collect()}
     clear_months(spark, trips_root, feed, [m for m in months if m not in kept], schemas.CANONICAL_TRIPS)
     written = read_trips(spark, trips_root).filter(F.col("cab_type") == feed)
-    present = [m for m in months if m is not None]
-    cond = F.col("source_month").isin(*present) if present else F.lit(False)
-    if None in months:
-        cond = cond | F.col("source_month").isNull()
-    daily = rollups.daily_rollup_by_load(written.filter(cond))
+    daily = rollups.daily_rollup_by_load(written.filter(_in_months(F.col("source_month"), months)))
     write_daily(daily, daily_root)
     clear_months(spark, daily_root, feed, [m for m in months if m not in kept], daily.schema)
     return months
 
 
+def import_delivered_files(spark: SparkSession, landing_root: str, trips_root: str, daily_root: str,
+                           malformed_root: str) -> None:
+    """Load the monthly CSV files under ``<landing_root>/<feed>/`` of all three feeds.
+
+    Lines that do not fit a feed's layout go to ``malformed_root`` with their file's name.
+    Every loaded file is listed there too, once, with a NULL line: so a mended file's load
+    replaces its old lines, as its trips replace the earlier ones.
+    """
+    for feed in FEEDS:
+        delivered = materialize(read_feed_csv(spark, feed, f"{landing_root}/{feed}"),
+                                new_work_dir(spark, f"{feed}_delivered"))
+        import_feed(spark, feed, delivered.filter(F.col("malformed").isNull()).drop("malformed"),
+                    trips_root, daily_root, loaded_months(delivered))
+        lines = delivered.select("source_file", "malformed").filter(F.col("malformed").isNotNull()).unionByName(
+            delivered.select("source_file", F.lit(None).cast("string").alias("malformed")).distinct())
+        (lines.withColumns({"cab_type": F.lit(feed), "source_month": source_month(F.col("source_file"))})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("cab_type", "source_month").parquet(malformed_root))
+
+
 def import_feed_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
     trips_root = new_work_dir(spark, f"{feed}_trips")
     daily_root = new_work_dir(spark, f"{feed}_daily")

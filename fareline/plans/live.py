@@ -61,6 +61,11 @@ WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'""".format(fields=",\
 PARSE_TRIP_EVENTS_SQL = PARSED_EVENTS_BODY
 
 
+def trip_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Live events that typing drops or damages, with the fields at fault, to mend and replay."""
+    return events.quarantined_events(stream_records(spark, root))
+
+
 def minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per cab type, pickup minute and zone from the live stream."""
     return events.minute_counts(parse_trip_events(spark, root))
@@ -102,6 +107,19 @@ windows AS (
 STAGGER_COUNTS_SQL = f"WITH RECURSIVE {STAGGER_BODY}\nSELECT * FROM windows"
 
 
+def stagger_counts_by_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Stagger windows per cab type and arrival hour: how lateness splits counts through the day."""
+    return events.stagger_counts_by_arrival_hour(stagger_counts(spark, root))
+
+
+STAGGER_COUNTS_BY_ARRIVAL_HOUR_SQL = f"""WITH RECURSIVE {STAGGER_BODY},
+placed AS (SELECT *, window_open > min(window_open) OVER (
+    PARTITION BY cab_type, tpep_pickup_datetime, pickup_location_id) AS repeated FROM windows)
+SELECT cab_type, date_trunc('hour', CAST(window_open AS TIMESTAMP)) AS arrival_hour, COUNT(*)::BIGINT AS windows,
+  SUM(trips)::BIGINT AS trips, COUNT(*) FILTER (WHERE repeated)::BIGINT AS repeat_windows
+FROM placed GROUP BY ALL"""
+
+
 def realtime_trend(spark: SparkSession, root: str, minutes: int = 10,
                    now: datetime | None = None) -> DataFrame:
     """Trips per cab type and minute over the last minutes before ``now`` (default: the latest arrival)."""

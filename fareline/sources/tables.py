@@ -25,18 +25,22 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
+# A scan in so many splits is parallel as it is; shuffling it first would cost more.
+ENOUGH_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row parsing at least one task per core.
+    """Give CPU-heavy per-row parsing of a small input at least one task per core.
 
-    A large input arrives in many file splits and is returned unchanged; a
-    small file stored as a single row group would otherwise be parsed by one
+    An input of ENOUGH_SPLITS file splits or more is returned unchanged, however large
+    the cluster; a file stored as a single row group would otherwise be parsed by one
     task, so it is spread round-robin over the default parallelism.
     """
     from pyspark.sql import functions as F
 
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= target:
+        if df.rdd.getNumPartitions() >= min(target, ENOUGH_SPLITS):
             return df
     except Exception:
         # Sessions without direct access to partitions (Spark Connect).
@@ -55,20 +59,25 @@ def read_raw_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
 def read_feed_csv(spark: SparkSession, feed: str, path: str | list[str]) -> DataFrame:
     """A raw feed as delivered: headered, comma-separated CSV bound by position.
 
-    Values that fail their declared type become NULL (permissive mode); white
-    space inside values is kept, since base numbers and times are matched
-    exactly downstream.  ``source_file`` is the file's base name.
+    An empty field and one that fails its declared type are NULL; white space inside
+    values is kept, since base numbers and times are matched exactly downstream.
+    ``malformed`` holds the whole line of a record with more or fewer fields than the
+    layout.  ``source_file`` is the file's name, or that of the folder
+    ``source_file=<name>`` that holds its parts.
     """
     from pyspark.sql import functions as F
 
-    df = (spark.read.schema(schemas.FEED_LAYOUTS[feed])
-          .option("header", True)
-          .option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
-    return df.withColumn(
-        "source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+    layout = schemas.FEED_LAYOUTS[feed]
+    text = schemas.columns(", ".join(f"{name} STRING" for name in [*layout.names, "malformed"]))
+    df = (spark.read.schema(text).option("header", True).option("recursiveFileLookup", True)
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed")
+          .option("columnPruning", False)  # otherwise only the fields in use are counted
+          .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(path))
+    file = F.regexp_extract(F.col("_metadata.file_path"), r"/source_file=([^/]+)/[^/]+$", 1)
+    alone = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in layout],
+                     "malformed", F.when(file != "", file).otherwise(alone).alias("source_file"))
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
