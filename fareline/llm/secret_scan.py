@@ -53,8 +53,8 @@ def _strong(text: str) -> dict[str, list[tuple[int, int]]]:
 
 def _near(span: tuple[int, int], others: list[tuple[int, int]], ends: list[int]) -> bool:
     """Whether a span of the sorted ``others`` meets the scope around ``span`` without touching it."""
-    first = bisect_left(ends, span[0] - SCOPE_CHARS)
-    for start, end in others[first:]:
+    for i in range(bisect_left(ends, span[0] - SCOPE_CHARS), len(others)):
+        start, end = others[i]
         if start > span[1] + SCOPE_CHARS:
             return False
         if end <= span[0] or start >= span[1]:
