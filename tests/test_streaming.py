@@ -122,6 +122,34 @@ def test_ingest_equals_canonical_and_resumes(spark, sf0001, scratch):
     assert total == want.count()
 
 
+def test_file_sent_again_replaces_its_rows(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for feed in ingest.FEEDS:
+        (landing / feed).mkdir(parents=True)
+    january, february = (landing / "fhv" / f"fhv_tripdata_2016-0{m}.csv" for m in (1, 2))
+    args = [str(landing), *(str(tmp_path / x) for x in ("trips", "daily", "ck"))]
+
+    def sent(file, bases, at):
+        file.write_text("base,time,zone\n" + "".join(f"{b},2016-01-05 10:00:00,7\n" for b in bases))
+        os.utime(file, (at, at))
+
+    def bases(root):
+        ingest.run_ingest(spark, *args, feeds=("fhv",))
+        daily = spark.read.parquet(args[2]).agg(F.sum("trips")).first()[0] or 0
+        found = sorted(r.dispatching_base_num for r in spark.read.parquet(root).collect())
+        assert daily == len(found)
+        return found
+
+    sent(january, ["B1", "B2", "B3"], 1_500_000_000)
+    sent(february, ["B9"], 1_500_000_000)
+    assert bases(args[1]) == ["B1", "B2", "B3", "B9"]
+    sent(january, ["B1", "B4", "B5", "B6", "B7"], 1_500_000_100)
+    assert bases(args[1]) == ["B1", "B4", "B5", "B6", "B7", "B9"]
+    sent(january, [], 1_500_000_200)
+    assert bases(args[1]) == ["B9"]
+    assert bases(args[1]) == ["B9"]
+
+
 def test_watermarked_counts_never_exceed_minute_counts(spark, sf001, scratch):
     got = counting.run_watermarked_counts(spark, sf001, os.path.join(scratch, "w"),
                                           glob="trip_event_stream.parquet")
