@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
+from fareline.llm import (best_fit_packing, fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
                           quality_rules, secret_scan, simhash_dedup, suffix_dedup)
 from fareline.llm.storage import stored, use_small_batches
 
@@ -17,9 +17,9 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; the word-level one if not told otherwise."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +124,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, root), tokenizer_file())
 
 
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in as few sequences as possible; only documents longer than one are cut."""
+    return best_fit_packing.pack_whole_documents(read_documents(spark, root), tokenizer_file("byte_bpe_50k.json"))
+
+
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings that stand earlier in the corpus."""
     found = suffix_dedup.remove_repeated_substrings(read_documents(spark, root))
