@@ -35,6 +35,8 @@ SPARE = (8, 16, 32, 64, CAPACITY)
 #: Pieces of one length are ranked in slices of about this many.
 SLICE_ROWS = 250_000
 
+_NO_ID = -(1 << 63)  # in place of null, which would turn a batch's ids into floats
+
 # What both tokenizer libraries split alike; other texts take the slower one, which defines the ids.
 _RARE = re.compile(r"[^\t\n\r -~\xa0-ɏΑ-ΡΣ-ϿЀ-ҁ‐-‧"
                    r"₠-₿ぁ-ゖァ-ヺ一-龥가-힣]")
@@ -84,11 +86,11 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, text:
                 for piece, end in enumerate(ends):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
                     start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
-                {"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col(text).alias("text"))
+            .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))
 
 
 def _best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:

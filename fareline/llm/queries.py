@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import (best_fit_packing, fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
-                          quality_rules, secret_scan, simhash_dedup, suffix_dedup)
+                          quality_rules, ranked_search, secret_scan, simhash_dedup, suffix_dedup)
 from fareline.llm.storage import stored, use_small_batches
 
 
@@ -137,6 +137,12 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to find where its text leaked."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    return ranked_search.search_documents(read_documents(spark, root), items, k=10)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words or more that stand, nearly equal, in an earlier document too."""
     return passage_dedup.near_duplicate_passages(read_documents(spark, root))
