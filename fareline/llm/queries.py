@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import (best_fit_packing, fingerprints, language_id, license_scan, mixture, packing, passage_dedup,
-                          quality_rules, ranked_search, secret_scan, simhash_dedup, suffix_dedup)
+                          phrases, quality_rules, ranked_search, secret_scan, simhash_dedup, suffix_dedup)
 from fareline.llm.storage import stored, use_small_batches
 
 
@@ -143,6 +143,11 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     return ranked_search.search_documents(read_documents(spark, root), items, k=10)
 
 
+def standing_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(read_documents(spark, root), at_least=100, covered=100, top=2000)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words or more that stand, nearly equal, in an earlier document too."""
     return passage_dedup.near_duplicate_passages(read_documents(spark, root))
