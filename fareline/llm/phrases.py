@@ -13,6 +13,7 @@ counted in every shard exactly once.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -111,13 +112,24 @@ def _summed(parts: list[tuple]) -> pd.DataFrame:
                          "n": np.bincount(group, weights=times).astype(np.int64)})
 
 
+def _packed(opened: np.ndarray) -> bytes:
+    """The cells as sent to tasks; most are closed, and every step sends them anew."""
+    return zlib.compress(opened.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 _COUNTS = "key long, length byte, last short, n long"
 
 
 def _count_shard(shard: DataFrame, opened: np.ndarray, step: int) -> DataFrame:
     """Occurrences in one shard of all phrases that are being counted at this step."""
+    packed = _packed(opened)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, held = [], 0
+        opened, parts, held = _unpacked(packed), [], 0
         for batch in batches:
             for lang, words in _chunks(batch):
                 for length, _, keys, since in words.by_length(opened):
@@ -191,8 +203,10 @@ def _spelled(texts: DataFrame, opened: np.ndarray) -> DataFrame:
     """(key, lang, lang_key, phrase, firsts, rests): phrases in open cells, with the keys of all their cuts."""
     names = ["key", "lang", "lang_key", "phrase", "firsts", "rests"]
 
+    packed = _packed(opened)
+
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
+        opened, seen = _unpacked(packed), set()
         for batch in batches:
             rows = []
             for lang, words in _chunks(batch):
