@@ -33,15 +33,13 @@ LONGEST = 5
 SHARDS = 4
 _CELLS = 1 << 24
 _CLOSED = 255
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 18
 _BUFFERED = 3_000_000  # occurrences that are summed together before they leave a task
 _SPACE, _BREAK = 32, 10
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else _BREAK if 10 <= b <= 13 or chr(b) in ".,;:!?" else _SPACE if b == 9 else b
               for b in range(256))
 _BYTES = np.random.default_rng(13).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
-_AHEAD = np.cumprod(np.r_[np.uint64(1), np.full(_CHUNK_BYTES, _BASE, dtype=np.uint64)], dtype=np.uint64)
-_BACK = np.cumprod(np.r_[np.uint64(1), np.full(_CHUNK_BYTES, pow(_BASE, -1, 1 << 64), dtype=np.uint64)], dtype=np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -49,6 +47,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(size: int) -> np.ndarray:
+    """Powers of _BASE and of its inverse; made in each task, as they are large to send."""
+    factors = np.array([[1] + [_BASE] * size, [1] + [pow(_BASE, -1, 1 << 64)] * size], dtype=np.uint64)
+    return np.cumprod(factors, axis=1, dtype=np.uint64)
+
+
 def language_key(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(lang))
 
@@ -56,16 +60,15 @@ def language_key(lang: str) -> np.uint64:
 class Words:
     """Folded text of one language: where its words are, and keys of the phrases that begin there."""
 
-    def __init__(self, data: bytes, lang: str) -> None:
+    def __init__(self, data: bytes, lang: str, powers: np.ndarray) -> None:
         self.data = data
         text = np.frombuffer(data, np.uint8)
         gap = (text == _SPACE) | (text == _BREAK)
         self.starts = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
         self.ends = np.flatnonzero(~gap & np.r_[gap[1:], True]) + 1
-        ahead, back = _AHEAD, _BACK
-        if len(text) >= len(ahead):  # a single word longer than a chunk
-            ahead = np.cumprod(np.r_[np.uint64(1), np.full(len(text), _BASE, np.uint64)], dtype=np.uint64)
-            back = np.cumprod(np.r_[np.uint64(1), np.full(len(text), pow(_BASE, -1, 1 << 64), np.uint64)], dtype=np.uint64)
+        if len(text) > _CHUNK_BYTES:  # one piece longer than a chunk
+            powers = _powers(len(text))
+        ahead, back = powers
         sums = np.r_[np.uint64(0), np.cumsum(_BYTES[text] * ahead[:len(text)], dtype=np.uint64)]
         self.keys = _mixed(_mixed((sums[self.ends] - sums[self.starts]) * back[self.starts]) + language_key(lang))
         piece = np.cumsum(text == _BREAK)[self.starts]
@@ -91,24 +94,27 @@ class Words:
         return b" ".join(self.data[self.starts[at]:self.ends[at + length - 1]].split()).decode()
 
 
-def _chunks(batch: pd.DataFrame) -> Iterator[tuple[str, Words]]:
-    """(language, words): the words of a batch by language, about half a megabyte at a time; no phrase is parted."""
-    for lang, texts in batch.groupby("lang")["text"]:
-        data = b"\n".join(bytes(t) for t in texts).translate(_FOLD)
+def _chunks(batch: pd.DataFrame, powers: np.ndarray) -> Iterator[tuple[str, Words, np.ndarray]]:
+    """(language, words, row of each word), some hundred kilobytes at a time; no phrase is parted."""
+    for lang, part in batch.groupby("lang"):
+        begins = np.cumsum([0, *(len(t) + 1 for t in part["text"])])[:-1]
+        data, rows = b"\n".join(part["text"]).translate(_FOLD), part["row"].to_numpy()
         start = 0
         while start < len(data):
             end = len(data)
             if end - start > _CHUNK_BYTES:  # at the last end of a piece, or the first one after
                 end = data.rfind(b"\n", start, start + _CHUNK_BYTES) + 1 or data.find(b"\n", start) + 1 or len(data)
-            yield lang, Words(data[start:end], lang)
+            words = Words(data[start:end], lang, powers)
+            until = np.searchsorted(words.starts, np.r_[begins[1:], len(data)] - start)
+            yield lang, words, np.repeat(rows, np.diff(until, prepend=0))
             start = end
 
 
 def _summed(parts: list[tuple]) -> pd.DataFrame:
-    """Counts by key; ``parts`` hold (keys, length, last step, times)."""
-    keys, length, last, times = (np.concatenate(x) for x in zip(*parts))
+    """Counts by key; ``parts`` hold (keys, length, last step, rows, times)."""
+    keys, length, last, rows, times = (np.concatenate(x) for x in zip(*parts))
     keys, first, group = np.unique(keys, return_index=True, return_inverse=True)
-    return pd.DataFrame({"key": keys.view(np.int64), "length": length[first], "last": last[first],
+    return pd.DataFrame({"key": keys.view(np.int64), "length": length[first], "last": last[first], "row": rows[first],
                          "n": np.bincount(group, weights=times).astype(np.int64)})
 
 
@@ -121,7 +127,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint8)
 
 
-_COUNTS = "key long, length byte, last short, n long"
+_COUNTS = "key long, length byte, last short, row long, n long"
 
 
 def _count_shard(shard: DataFrame, opened: np.ndarray, step: int) -> DataFrame:
@@ -129,17 +135,17 @@ def _count_shard(shard: DataFrame, opened: np.ndarray, step: int) -> DataFrame:
     packed = _packed(opened)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opened, parts, held = _unpacked(packed), [], 0
+        opened, powers, parts, held = _unpacked(packed), _powers(_CHUNK_BYTES), [], 0
         for batch in batches:
-            for lang, words in _chunks(batch):
-                for length, _, keys, since in words.by_length(opened):
+            for lang, words, rows in _chunks(batch, powers):
+                for length, at, keys, since in words.by_length(opened):
                     active = (since <= step) & (step < since + np.int64(SHARDS))
                     keys, last = keys[active], since[active] + np.int16(SHARDS - 1)
-                    parts.append((keys, np.full(len(keys), length, np.int8), last, np.ones(len(keys))))
+                    parts.append((keys, np.full(len(keys), length, np.int8), last, rows[at[active]], np.ones(len(keys))))
                     held += len(keys)
                 if step < SHARDS:
                     parts.append((np.array([language_key(lang)]), np.zeros(1, np.int8), np.full(1, SHARDS - 1, np.int16),
-                                  np.array([float(len(words.keys))])))
+                                  np.zeros(1, np.int64), np.array([float(len(words.keys))])))
             if held > _BUFFERED:
                 yield _summed(parts)
                 parts, held = [], 0
@@ -167,66 +173,65 @@ def _open(opened: np.ndarray, frequent: DataFrame, step: int) -> bool:
     return len(cells) > 0
 
 
-def frequent_phrases(texts: DataFrame, at_least: int) -> tuple[DataFrame, np.ndarray]:
-    """(key, length, n) of all phrases up to LONGEST words with ``at_least`` occurrences, and their cells.
+def frequent_phrases(shards: DataFrame, at_least: int) -> tuple[DataFrame, np.ndarray]:
+    """(key, length, row, n) of all phrases up to LONGEST words with ``at_least`` occurrences, and their cells.
 
-    ``texts`` has columns lang and text (binary).  Length 0 stands for all words of a language.
-    Between full sums a phrase is known to be frequent when one task alone has seen enough of it.
+    ``shards`` has columns lang, text (binary), row and shard; the row given back holds the phrase.
+    Length 0 stands for all words of a language.  Between full sums a phrase is known to be
+    frequent when one task alone has seen enough of it.
     """
-    folder = new_work_dir(texts.sparkSession, "shards")
-    # Rows are dealt in turn, so that copies of one text do not meet in one shard.
-    texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.option("compression", "zstd").partitionBy(
-        "shard").parquet(folder)
-    shards = texts.sparkSession.read.schema("lang string, text binary, shard int").parquet(folder)
-    opened = np.full(_CELLS, _CLOSED, dtype=np.uint8)
     extended = (F.col("n") >= at_least) & F.col("length").between(1, LONGEST - 1)
+    opened = np.full(_CELLS, _CLOSED, dtype=np.uint8)
     fresh, step, latest = [], 0, 0
     while True:
-        shard = shards.filter(F.col("shard") == step % SHARDS).drop("shard")
-        fresh.append(stored(_count_shard(shard, opened, step), "phrase-counts"))
+        fresh.append(stored(_count_shard(shards.filter(F.col("shard") == step % SHARDS), opened, step), "phrase-counts"))
         if _open(opened, fresh[-1].filter(extended), step + 1):
             latest = step + 1
         if step and step % SHARDS == 0:
-            total = reduce(DataFrame.union, fresh).groupBy("key").agg(F.first("length").alias("length"), F.first("last").alias("last"), F.sum("n").alias("n"))
+            total = reduce(DataFrame.union, fresh).groupBy("key").agg(
+                F.first("length").alias("length"), F.first("last").alias("last"), F.min("row").alias("row"), F.sum("n").alias("n"))
             counts = stored(total.filter((F.col("n") >= at_least) | (F.col("last") > step)), "phrase-totals")
             fresh = [counts]
             if _open(opened, counts.filter(extended), step + 1):
                 latest = step + 1
             if latest + SHARDS - 1 <= step:
-                break
+                return counts.filter(F.col("n") >= at_least), opened
         step += 1
-    _open(opened, counts.filter(F.col("length") == LONGEST), step)
-    return counts, opened
 
 
-def _spelled(texts: DataFrame, opened: np.ndarray) -> DataFrame:
-    """(key, lang, lang_key, phrase, firsts, rests): phrases in open cells, with the keys of all their cuts."""
-    names = ["key", "lang", "lang_key", "phrase", "firsts", "rests"]
+def _spelled(shards: DataFrame, counts: DataFrame, opened: np.ndarray) -> DataFrame:
+    """(key, lang, lang_key, phrase, firsts, rests): frequent phrases, with the keys of all their cuts.
 
-    packed = _packed(opened)
+    Each is read from the one row that its count names.
+    """
+    names, packed = ["key", "lang", "lang_key", "phrase", "firsts", "rests"], _packed(opened)
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opened, seen = _unpacked(packed), set()
+        opened, powers = _unpacked(packed), _powers(_CHUNK_BYTES)
         for batch in batches:
-            rows = []
-            for lang, words in _chunks(batch):
-                by_place = []
-                for length, at, keys, _ in words.by_length(opened):
-                    table = np.zeros(len(words.keys), dtype=np.uint64)
-                    table[at] = keys
-                    by_place.append(table.view(np.int64))
-                    if length > 1:
-                        good = opened[keys % np.uint64(_CELLS)] < _CLOSED
-                        keys, first = np.unique(keys[good].view(np.int64), return_index=True)
-                        for key, i in zip(keys.tolist(), at[good][first].tolist()):
-                            if key not in seen:
-                                seen.add(key)
-                                rows.append((key, lang, int(language_key(lang).view(np.int64)), words.phrase(i, length),
-                                             [int(by_place[k - 1][i]) for k in range(1, length)],
-                                             [int(by_place[length - k - 1][i + k]) for k in range(1, length)]))
-            yield pd.DataFrame(rows, columns=names)
-
-    return texts.mapInPandas(spell, "key long, lang string, lang_key long, phrase string, firsts array<long>, rests array<long>")
+            found = []
+            for i, wanted in enumerate(batch["wanted"]):
+                left = np.sort(wanted)
+                for lang, words, _ in _chunks(batch.iloc[i:i + 1], powers):
+                    by_place = []
+                    for length, at, keys, _ in words.by_length(opened):
+                        own = keys.view(np.int64)
+                        table = np.zeros(len(words.keys), dtype=np.int64)
+                        table[at] = own
+                        by_place.append(table)
+                        hits = np.flatnonzero(left[np.searchsorted(left, own).clip(max=len(left) - 1)] == own) if len(left) else []
+                        hits = {int(own[h]): int(at[h]) for h in hits}
+                        left = np.setdiff1d(left, list(hits))
+                        found += [(key, lang, int(language_key(lang).view(np.int64)), words.phrase(place, length),
+                                   [int(by_place[k - 1][place]) for k in range(1, length)],
+                                   [int(by_place[length - k - 1][place + k]) for k in range(1, length)])
+                                  for key, place in hits.items()]
+            yield pd.DataFrame(found, columns=names)
+
+    wanted = stored(counts.filter(F.col("length") > 1).groupBy(F.col("row").alias("_row")).agg(F.collect_list("key").alias("wanted")),
+                    "phrase-rows")
+    return shards.join(wanted, F.col("row") == F.col("_row")).select("lang", "text", "row", "wanted").mapInPandas(
+        spell, "key long, lang string, lang_key long, phrase string, firsts array<long>, rests array<long>")
 
 
 def collocations(docs: DataFrame, at_least: int = 100, covered: int = 100, top: int = 2000) -> DataFrame:
@@ -239,13 +244,17 @@ def collocations(docs: DataFrame, at_least: int = 100, covered: int = 100, top:
     language is ``und``, repeated rows count each time, and no text gives no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts, opened = frequent_phrases(texts, at_least)
-    counts = counts.filter(F.col("n") >= at_least).select("key", "n")
+    # Rows are dealt in turn, so that copies of one text do not meet in one shard.
+    folder = new_work_dir(docs.sparkSession, "shards")
+    texts.withColumn("row", F.monotonically_increasing_id()).withColumn("shard", F.col("row") % SHARDS).write.option(
+        "compression", "zstd").partitionBy("shard").parquet(folder)
+    shards = docs.sparkSession.read.schema("lang string, text binary, row long, shard int").parquet(folder)
+    counts, opened = frequent_phrases(shards, at_least)
 
     def of(key: str, name: str) -> DataFrame:
         return counts.select(F.col("key").alias(key), F.col("n").alias(name))
 
-    spelled = stored(_spelled(texts, opened).dropDuplicates(["key"]).join(of("key", "a"), "key"), "phrases")
+    spelled = stored(_spelled(shards, counts, opened).join(of("key", "a"), "key"), "phrases")
     parts = spelled.select("key", "a", F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("part"))
     inside = parts.join(of("part", "n"), "part").filter(100 * F.col("a") >= covered * F.col("n")).select(F.col("part").alias("key"))
     cuts = (spelled.join(inside.distinct(), "key", "left_anti").join(of("lang_key", "n"), "lang_key")
