@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fareline.operators import events
 from fareline.plans import live, records as rp, trips
 from fareline.plans.common import raw
 from fareline.streaming import counting, ingest
@@ -42,8 +43,30 @@ def test_minute_count_stream_restarts_without_loss(spark, sf001, scratch):
     assert spark_rows(got) == spark_rows(live.stagger_counts(spark, sf001))
 
 
+def test_minute_count_stream_takes_any_order(spark, tmp_path):
+    """Made-up events: shards hours apart, an earlier arrival after a later one, a redelivery, a NULL zone."""
+    def event(number, shard, second, zone=1):
+        payload = {"tpep_pickup_datetime": "2024-01-01 00:00:10", "cab_type": "fhv", "pickup_location_id": zone}
+        return number, shard, second, json.dumps(payload)
+
+    deliveries = [[event(1, "a", 0), event(2, "a", 120), event(9, "a", 5, None)],
+                  [event(1, "b", 90), event(2, "a", 120), event(3, "a", 30_000)],
+                  [event(4, "a", 60_000), event(10, "a", 60_001, None)],
+                  [event(2, "b", 95), event(3, "b", 15_000), event(1, "a", 0), event(5, "a", 60_030)],
+                  [event(4, "b", 15_059, None), event(6, "a", 60_060), (7, "a", 3, "no object"), (7, "a", 3, "no object")]]
+    landing, out, schema = str(tmp_path / "landing"), str(tmp_path / "out"), "sequence_number long, shard_id string, s long, payload string"
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).selectExpr(
+            "sequence_number", "shard_id", "timestamp_seconds(1704067200 + s) as arrival_ts", "payload").coalesce(1).write.mode(
+            "append").parquet(landing)
+        got = counting.run_minute_count_stream(spark, landing, out)
+        records = spark.read.parquet(landing)
+        assert spark_rows(got) == spark_rows(events.stagger_counts(events.parse_trip_events(records)))
+    assert got.groupBy().sum("trips").first()[0] == 12
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
 def test_stagger_example(spark):
-    from fareline.operators import events
     # Made-up arrivals for one key at 0, 40, 80, 120 and 140 seconds.
     rows = [(i, "s", f"2024-01-01 00:0{s // 60}:{s % 60:02d}",
              '{"tpep_pickup_datetime":"2024-01-01 00:00:10","cab_type":"yellow","pickup_location_id":1}')
@@ -204,7 +227,7 @@ def test_minute_count_stream_runs_continuously(spark, sf001, scratch):
     finally:
         for q in queries:
             q.stop()
-    closed = spark_rows(spark.read.parquet(os.path.join(out, "counts")))
+    closed = spark_rows(counting.closed_windows(spark, out))
     full = set(spark_rows(live.stagger_counts(spark, sf001)))
     # windows still open when the stream stops are not written yet
     assert closed and set(closed) <= full
