@@ -18,7 +18,7 @@ from fareline.operators import normalize, rollups
 from fareline.plans import oracle_sql as q
 from fareline.plans.common import raw
 from fareline.session import new_work_dir
-from fareline.sources.tables import read_feed_csv
+from fareline.sources.tables import deliveries, read_feed_csv
 from fareline.sources.writers import clear_months, materialize, read_trips, write_daily, write_trips
 
 
@@ -69,10 +69,11 @@ def import_delivered_files(spark: SparkSession, landing_root: str, trips_root: s
     for feed in FEEDS:
         delivered = materialize(read_feed_csv(spark, feed, f"{landing_root}/{feed}"),
                                 new_work_dir(spark, f"{feed}_delivered"))
+        files = deliveries(spark, f"{landing_root}/{feed}").select("source_file")  # also those without a row
         import_feed(spark, feed, delivered.filter(F.col("malformed").isNull()).drop("malformed"),
-                    trips_root, daily_root, loaded_months(delivered))
+                    trips_root, daily_root, loaded_months(files))
         lines = delivered.select("source_file", "malformed").filter(F.col("malformed").isNotNull()).unionByName(
-            delivered.select("source_file", F.lit(None).cast("string").alias("malformed")).distinct())
+            files.withColumn("malformed", F.lit(None).cast("string")))
         (lines.withColumns({"cab_type": F.lit(feed), "source_month": source_month(F.col("source_file"))})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cab_type", "source_month").parquet(malformed_root))

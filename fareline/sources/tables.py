@@ -7,7 +7,7 @@ a drifting file cannot change the types downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline import schemas
@@ -74,10 +74,31 @@ def read_feed_csv(spark: SparkSession, feed: str, path: str | list[str]) -> Data
           .option("columnPruning", False)  # otherwise only the fields in use are counted
           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(path))
-    file = F.regexp_extract(F.col("_metadata.file_path"), r"/source_file=([^/]+)/[^/]+$", 1)
-    alone = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
     return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in layout],
-                     "malformed", F.when(file != "", file).otherwise(alone).alias("source_file"))
+                     "malformed", delivered_name().alias("source_file"))
+
+
+def delivered_name() -> Column:
+    """The name a monthly file was delivered under: its own, or that of the folder of its parts."""
+    from pyspark.sql import functions as F
+
+    folder, file = (F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
+                    for pattern in (r"/source_file=([^/]+)/[^/]+$", r"([^/]+)$"))
+    return F.when(folder != "", folder).otherwise(file)
+
+
+def deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """(source_file, version, paths) of every monthly file under a folder; reads no content.
+
+    The version changes when any of the file's parts is new, gone or written again.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing).select(
+        delivered_name().alias("source_file"), F.col("_metadata.file_path").alias("path"),
+        F.concat_ws(":", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size").alias("part"))
+    return files.groupBy("source_file").agg(
+        F.sha2(F.array_join(F.sort_array(F.collect_list("part")), ","), 256).alias("version"), F.collect_list("path").alias("paths"))
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:

@@ -54,3 +54,15 @@ def test_register_trip_tables(spark, sf001):
     assert {r.data_type for r in t} <= {"string", "tinyint", "timestamp", "int", "double"}
     assert spark.table("yellow_feed").count() == raw(spark, sf001, "yellow").count()
     assert spark.table("trips").count() == trips.canonical_trips(spark, sf001).count()
+
+
+def test_delivered_month_with_only_a_header_ends_empty(spark, tmp_path):
+    """Made-up FHV file, sent again without a row."""
+    args = [str(tmp_path / x) for x in ("landing", "trips", "daily", "malformed")]
+    for feed in imports.FEEDS:
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+    file = tmp_path / "landing" / "fhv" / "fhv_tripdata_2016-01.csv"
+    for lines, left in ((["B1,2016-01-05 10:00:00,7"], 1), ([], 0)):
+        file.write_text("\n".join(["base,time,zone", *lines]) + "\n")
+        imports.import_delivered_files(spark, *args)
+        assert read_trips(spark, args[1]).count() == left == (spark.read.parquet(args[2]).agg(F.sum("trips")).first()[0] or 0)

@@ -173,6 +173,34 @@ def test_file_sent_again_replaces_its_rows(spark, tmp_path):
     assert bases(args[1]) == ["B9"]
 
 
+def test_month_sent_again_in_parts(spark, tmp_path):
+    """Made-up FHV months as folders of parts, sent again with other parts, with none but a header, and after a stop."""
+    args = [str(tmp_path / x) for x in ("landing", "trips", "daily", "ck")]
+
+    def send(month, bases, parts=1):
+        rows = spark.createDataFrame([(b, f"2016-0{month}-05 10:00:00", "7") for b in bases], "b string, t string, z string")
+        rows.repartition(parts).write.mode("overwrite").option("header", True).csv(
+            f"{args[0]}/fhv/source_file=fhv_tripdata_2016-0{month}.csv")
+
+    def loaded():
+        found = ingest.run_ingest(spark, *args, feeds=("fhv",), max_files=1)
+        assert (spark.read.parquet(args[2]).agg(F.sum("trips")).first()[0] or 0) == found.count()
+        return sorted(r.dispatching_base_num for r in found.collect())
+
+    send(1, ["B1", "B2", "B3"], parts=3)
+    send(2, ["B9"])
+    assert loaded() == ["B1", "B2", "B3", "B9"]
+    send(1, ["B4", "B5"], parts=2)
+    assert loaded() == ["B4", "B5", "B9"]
+    # The job stops after writing rows and before its log; then the month comes once more.
+    send(1, ["B6", "B6"])
+    ingest.load_deliveries(spark, "fhv", f"{args[0]}/fhv", args[1], args[2], str(tmp_path / "lost log"))
+    send(1, ["B7"])
+    assert loaded() == ["B7", "B9"]
+    send(2, [])
+    assert loaded() == ["B7"]
+
+
 def test_watermarked_counts_never_exceed_minute_counts(spark, sf001, scratch):
     got = counting.run_watermarked_counts(spark, sf001, os.path.join(scratch, "w"),
                                           glob="trip_event_stream.parquet")
