@@ -1,4 +1,8 @@
-"""Analyst dashboard jobs over the daily rollup."""
+"""Analyst dashboard jobs over the stored daily rollup.
+
+``rollup`` names the one that the feed imports keep; without it, each job reads the one
+built from the raw tables under ``root``.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import dashboard
 from fareline.plans import oracle_sql as q
-from fareline.plans.common import daily, zones
+from fareline.plans.common import zones
+from fareline.plans.rollup_store import daily_rollup
 
 # Default chart range: the analyst view's January, end date excluded.
 DEFAULT_START, DEFAULT_END = "2017-01-01", "2017-01-31"
 
 
 def daily_trend(spark: SparkSession, root: str, start: str | None = None,
-                end: str | None = None) -> DataFrame:
+                end: str | None = None, rollup: str | None = None) -> DataFrame:
     """Trips per cab type and date; unbounded unless a range is given."""
-    return dashboard.daily_trend(daily(spark, root), start, end)
+    return dashboard.daily_trend(daily_rollup(spark, root, rollup), start, end)
 
 
 DAILY_TREND_SQL = q.with_canonical(f""", d AS ({q.DAILY_PICKUPS})
@@ -23,9 +28,9 @@ SELECT cab_type, date, SUM(trips)::BIGINT AS trips FROM d GROUP BY ALL""")
 
 
 def daily_by_location(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                      end: str = DEFAULT_END) -> DataFrame:
+                      end: str = DEFAULT_END, rollup: str | None = None) -> DataFrame:
     """Trips per cab type, date and zone in ``[start, end)``."""
-    return dashboard.daily_by_location(daily(spark, root), start, end)
+    return dashboard.daily_by_location(daily_rollup(spark, root, rollup), start, end)
 
 
 def _range(start: str, end: str) -> str:
@@ -38,9 +43,9 @@ WHERE {_range(DEFAULT_START, DEFAULT_END)} GROUP BY ALL""")
 
 
 def borough_totals(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END) -> DataFrame:
+                   end: str = DEFAULT_END, rollup: str | None = None) -> DataFrame:
     """Zero-filled trips by dashboard cab type and borough for a date range."""
-    return dashboard.borough_totals(dashboard.daily_by_location(daily(spark, root), start, end),
+    return dashboard.borough_totals(dashboard.daily_by_location(daily_rollup(spark, root, rollup), start, end),
                                     zones(spark, root))
 
 
@@ -62,9 +67,9 @@ BOROUGH_TOTALS_SQL = q.with_canonical(BOROUGH_TOTALS_BODY + "\nSELECT * FROM bt"
 
 
 def trend_series(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END) -> DataFrame:
+                 end: str = DEFAULT_END, rollup: str | None = None) -> DataFrame:
     """Per dashboard cab type, the daily trend as ordered (epoch ms, trips) pairs."""
-    return dashboard.trend_series(dashboard.daily_trend(daily(spark, root), start, end))
+    return dashboard.trend_series(dashboard.daily_trend(daily_rollup(spark, root, rollup), start, end))
 
 
 TREND_SERIES_BODY = f""", t AS (
@@ -79,13 +84,13 @@ TREND_SERIES_SQL = q.with_canonical(TREND_SERIES_BODY + "\nSELECT * FROM ts")
 
 
 def analyst_dashboard_view(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                           end: str = DEFAULT_END) -> DataFrame:
+                           end: str = DEFAULT_END, rollup: str | None = None) -> DataFrame:
     """Everything the analyst view shows for a date range, one row per cab type.
 
     The daily rollup is computed once and feeds both the trend and the borough
     totals.
     """
-    d = daily(spark, root)
+    d = daily_rollup(spark, root, rollup)
     series = dashboard.trend_series(dashboard.daily_trend(d, start, end))
     totals = dashboard.borough_totals(dashboard.daily_by_location(d, start, end),
                                       zones(spark, root))

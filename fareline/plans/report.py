@@ -7,9 +7,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import events, market, rollups
+from fareline.operators import market, rollups
 from fareline.plans.common import canonical, fhv_with_base, zones
-from fareline.plans.live import stream_records
+from fareline.plans.rollup_store import daily_rollup, live_minute_counts
 from fareline.session import new_work_dir
 from fareline.sources.tables import read_table
 from fareline.sources.writers import export_csv, materialize, read_trips, write_trips
@@ -79,12 +79,11 @@ GROUP BY dayofweek(date)"""
 DEFAULT_ARGS = {"start": "2017-01-01", "end": "2017-01-31"}
 
 
-def register_rollups(spark: SparkSession, root: str) -> list[str]:
-    """Expose the dashboard rollups as views: ``daily`` (per cab type, date and
+def register_rollups(spark: SparkSession, root: str, rollup: str | None = None) -> list[str]:
+    """Expose the stored dashboard rollups as views: ``daily`` (per cab type, date and
     zone) and ``10min`` (stagger-window minute counts of the live stream)."""
-    rollups.daily_pickups_taxi(canonical(spark, root)).createOrReplaceTempView("daily")
-    counts = events.stagger_counts(events.parse_trip_events(stream_records(spark, root)))
-    counts.createOrReplaceTempView("10min")
+    daily_rollup(spark, root, rollup).createOrReplaceTempView("daily")
+    live_minute_counts(spark, root).createOrReplaceTempView("10min")
     return ["daily", "10min"]
 
 

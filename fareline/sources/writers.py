@@ -28,8 +28,12 @@ def write_trips(trips: DataFrame, root: str, mode: str = "overwrite") -> None:
 
 
 def write_daily(daily: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write a per-load daily rollup, replacing only the loads it contains."""
+    """Write a per-load daily rollup, replacing only the loads it contains.
+
+    Rows are sorted by date inside each file, so a date range skips the others.
+    """
     (daily.hint("rebalance", *schemas.TRIP_PARTITIONS)
+     .sortWithinPartitions(*schemas.TRIP_PARTITIONS, "date")
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*schemas.TRIP_PARTITIONS)
