@@ -35,6 +35,7 @@ _CELLS = 1 << 24
 _CLOSED = 255
 _CHUNK_BYTES = 1 << 18
 _BUFFERED = 3_000_000  # occurrences that are summed together before they leave a task
+_BROADCAST_KEYS = 1_000_000
 _SPACE, _BREAK = 32, 10
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else _BREAK if 10 <= b <= 13 or chr(b) in ".,;:!?" else _SPACE if b == 9 else b
               for b in range(256))
@@ -228,8 +229,10 @@ def _spelled(shards: DataFrame, counts: DataFrame, opened: np.ndarray) -> DataFr
                                   for key, place in hits.items()]
             yield pd.DataFrame(found, columns=names)
 
-    wanted = stored(counts.filter(F.col("length") > 1).groupBy(F.col("row").alias("_row")).agg(F.collect_list("key").alias("wanted")),
-                    "phrase-rows")
+    longer = counts.filter(F.col("length") > 1)
+    wanted = longer.groupBy(F.col("row").alias("_row")).agg(F.collect_list("key").alias("wanted"))
+    if longer.count() <= _BROADCAST_KEYS:  # some megabytes; otherwise the texts are shuffled once
+        wanted = F.broadcast(wanted)
     return shards.join(wanted, F.col("row") == F.col("_row")).select("lang", "text", "row", "wanted").mapInPandas(
         spell, "key long, lang string, lang_key long, phrase string, firsts array<long>, rests array<long>")
 
