@@ -34,7 +34,7 @@ class Rule:
 
 #: Loose bounds: prose, lists and tables in any of the four languages pass.
 DEFAULT_RULES = (
-    Rule("n_words", low=50, high=1_000_000),
+    Rule("n_words", low=50),
     Rule("mean_word_length", low=2, high=14),
     Rule("symbol_ratio", high=0.25),
     Rule("stop_word_ratio", low=0.02),
