@@ -55,12 +55,50 @@ def source_month(source_file: Column) -> Column:
     return F.when(m != "", m)
 
 
-def is_one_json_value(text: Column) -> Column:
-    """Whether nothing but white space follows the JSON value in ``text``.
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else; NULL counts as false.
 
-    JSON parsing stops at the end of the first value.  Inside an array and before a
-    further member, text after the value breaks one of the two; NULL counts as false.
+    JSON parsing stops at the end of the first value, so the text is read as the first item
+    of a list that ends in the text's own hash: whatever follows the value either breaks the
+    list or moves the hash from its place.  An object may repeat a name (see
+    :func:`fareline.session.accept_repeated_names`).
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    closed = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end") == "1"
-    return F.coalesce(alone & closed, F.lit(False))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    opens = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
+    return F.coalesce(opens & (F.try_variant_get(sealed, "$[1]", "bigint") == seal), F.lit(False))
+
+
+# A JSON text is a sequence of strings, numbers and what stands between them.
+JSON_TOKENS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+# Exponents, and numbers that may be longer than a decimal holds.
+ODD_NUMBERS = r"[0-9][eE][-+0-9]|[0-9.]{38}"
+
+
+def _plain_number(number: Column) -> Column:
+    """A JSON number without an exponent; as a marked string of digits and a power of ten if it is too long."""
+    lower = F.lower(number)
+    mantissa, power = F.substring_index(lower, "e", 1), F.split_part(lower, F.lit("e"), F.lit(2))
+    digits = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    core = F.rtrim(digits, F.lit("0"))
+    last = (F.when(power == "", 0).otherwise(power.try_cast("bigint")) + F.length(digits) - F.length(core)
+            - F.length(F.split_part(mantissa, F.lit("."), F.lit(2))))
+    sign = F.when(lower.startswith("-"), "-").otherwise("")
+    below = F.greatest(-last, F.lit(0)).cast("int")  # digits after the point
+    padded = F.lpad(core, F.greatest(F.length(core), below + 1), "0")
+    whole = F.concat(F.left(padded, F.length(padded) - below), F.repeat(F.lit("0"), F.greatest(last, F.lit(0)).cast("int")))
+    plain = F.when(below > 0, F.concat(whole, F.lit("."), F.right(padded, below))).otherwise(whole)
+    return (F.when(core == "", "0").when(F.length(core) + F.abs(last) < 38, F.concat(sign, plain))
+            .otherwise(F.concat(F.lit('"\\u0001'), sign, core, F.lit("e"), F.coalesce(last.cast("string"), power), F.lit('"'))))
+
+
+def json_key(text: Column) -> Column:
+    """One text per JSON value: ``1``, ``1.0`` and ``1e0`` agree, as do names in any order.
+
+    Numbers are compared by their digits, never rounded.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(JSON_TOKENS), F.lit(0))
+    plain = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+    return F.to_json(F.try_parse_json(F.when(text.rlike(ODD_NUMBERS), plain).otherwise(text)))

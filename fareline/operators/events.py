@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fareline import schemas
-from fareline.functions.parse import is_one_json_value, parse_time
+from fareline.functions.parse import is_json_object, parse_time
 
 # Python workers receive this module's functions by value, so executors need
 # no copy of the package on their path.
@@ -55,10 +55,6 @@ def _text(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def is_json_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-
-
 def typed_events(records: DataFrame) -> DataFrame:
     """Stream records with their payload typed into the 21 trip fields, plus
     ``is_object`` telling whether the payload was a JSON object at all.
@@ -80,21 +76,24 @@ def typed_events(records: DataFrame) -> DataFrame:
             c = parse_time(_text(c), trim=False)
         fields.append(c.alias(f.name))
     return records.select("sequence_number", "shard_id", "arrival_ts", "payload",
-                          (is_json_object(F.try_parse_json("payload"))
-                           & is_one_json_value(F.col("payload"))).alias("is_object"),
+                          is_json_object(F.col("payload")).alias("is_object"),
                           *fields)
 
 
-def parse_trip_events(records: DataFrame) -> DataFrame:
-    """One typed row per distinct stream record whose payload is a JSON object.
+def split_events(records: DataFrame) -> DataFrame:
+    """Every distinct stream record once, typed; ``payload`` stays only where it is no JSON object.
 
     Redelivered copies of a record (same shard and sequence number) collapse
     first; the de-duplication is a partial aggregation, so a record delivered
     many times costs one row per task before the shuffle.
     """
-    once = records.dropDuplicates(["shard_id", "sequence_number"])
-    typed = typed_events(once)
-    return typed.filter("is_object").drop("is_object", "payload")
+    typed = typed_events(records.dropDuplicates(["shard_id", "sequence_number"]))
+    return typed.withColumn("payload", F.when(~F.col("is_object"), F.col("payload")))
+
+
+def parse_trip_events(records: DataFrame) -> DataFrame:
+    """One typed row per distinct stream record whose payload is a JSON object."""
+    return split_events(records).filter("is_object").drop("is_object", "payload")
 
 
 def quarantined_events(records: DataFrame) -> DataFrame:

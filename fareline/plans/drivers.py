@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import earnings
 from fareline.plans.geo import driver_supply_by_zone, fill_trip_zones
-from fareline.plans.live import parse_trip_events
+from fareline.plans.live import trip_events
 
 
 def taxi_earnings_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -24,4 +24,4 @@ def zone_supply_demand(spark: SparkSession, root: str) -> DataFrame:
     """Live pickups and available drivers per zone and ten-minute slot, as a basis for pricing."""
     supply = driver_supply_by_zone(spark, root).dropna(subset=["locationid"]).select(
         "locationid", F.col("slot_start").alias("slot"), F.col("drivers").alias("available_drivers"))
-    return earnings.supply_and_demand(parse_trip_events(spark, root), supply)
+    return earnings.supply_and_demand(trip_events(spark, root), supply)

@@ -10,20 +10,33 @@ from pyspark.sql import functions as F
 
 from fareline import schemas
 from fareline.operators import dashboard, events
-from fareline.session import use_utc
+from fareline.session import accept_repeated_names, new_work_dir, use_utc
 from fareline.sources.tables import read_table, spread
 
 
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
+    accept_repeated_names(spark)
     return spread(read_table(spark, root, "trip_event_stream", schemas.STREAM_RECORD))
 
 
-def parse_trip_events(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct stream record's payload typed into the 21 trip fields."""
+def trip_events(spark: SparkSession, root: str) -> DataFrame:
     return events.parse_trip_events(stream_records(spark, root))
 
 
+def parse_trip_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each distinct stream record's payload typed into the 21 trip fields.
+
+    One parse writes two partitions under ``folder`` (default: a new one in the shared
+    folder): ``is_object=true`` holds the typed events, which are returned, and
+    ``is_object=false`` the quarantined payloads with their stream position.
+    """
+    folder = folder or new_work_dir(spark, "trip_events")
+    typed = events.split_events(stream_records(spark, root))
+    typed.write.mode("errorifexists").partitionBy("is_object").parquet(folder)
+    return spark.read.schema(typed.schema).parquet(folder).filter("is_object").drop("is_object", "payload")
+
+
 def _int(f: str) -> str:
     return (f"CASE WHEN json_type(payload, '$.{f}') IN ('BIGINT', 'UBIGINT') "
             f"THEN TRY_CAST(json_extract(payload, '$.{f}') AS INTEGER) END")
@@ -68,7 +81,7 @@ def trip_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per cab type, pickup minute and zone from the live stream."""
-    return events.minute_counts(parse_trip_events(spark, root))
+    return events.minute_counts(trip_events(spark, root))
 
 
 MINUTE_COUNTS_SQL = f"""
@@ -79,7 +92,7 @@ FROM ({PARSED_EVENTS_BODY}) WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL"
 
 def stagger_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stagger-window counts per cab type, pickup minute and zone."""
-    return events.stagger_counts(parse_trip_events(spark, root))
+    return events.stagger_counts(trip_events(spark, root))
 
 
 _SAME_KEY = ("{a}.cab_type IS NOT DISTINCT FROM {b}.cab_type AND {a}.m = {b}.m "
@@ -144,7 +157,7 @@ def operator_dashboard_view(spark: SparkSession, root: str, minutes: int = 10,
 
 def stream_lateness_report(spark: SparkSession, root: str) -> DataFrame:
     """Per cab type: how late events arrive and how often a key splits over windows."""
-    ev = parse_trip_events(spark, root)
+    ev = trip_events(spark, root)
     return events.lateness_report(ev, events.stagger_counts(ev))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fareline import schemas
 from fareline.operators import events
+from fareline.session import accept_repeated_names
 
 # Python workers receive this module's functions by value, so executors need
 # no copy of the package on their path.
@@ -39,6 +40,7 @@ _WINDOW = "pickup_location_id int, minute_us long, window_open_us long, trips lo
 def read_stream_records(spark: SparkSession, source: str, glob: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Stream records landed as Parquet files, read with an explicit schema."""
+    accept_repeated_names(spark)
     reader = spark.readStream.schema(schemas.STREAM_RECORD).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

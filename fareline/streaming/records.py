@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import schemas
+from fareline.functions.parse import json_key
 from fareline.operators import records
+from fareline.session import accept_repeated_names
 
 
 def read_batches(spark: SparkSession, source: str, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
+    accept_repeated_names(spark)
     reader = spark.readStream.schema(schemas.RECORD_BATCH).option("maxFileAge", "36500d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -30,12 +33,12 @@ def read_batches(spark: SparkSession, source: str, glob: str | None = None,
 def live_pickup_updates(batches: DataFrame) -> DataFrame:
     """New live pickups only: accepted events not seen before.
 
-    De-duplication keys on a SHA-256 digest of the event's canonical JSON,
+    De-duplication keys on a SHA-256 digest of the event's JSON key,
     which keeps the remembered state small per event.
     """
     t = records.transform_records(records.decode_records(batches))
     ok = t.filter(F.col("result") == records.OK).select(
-        F.sha2(records.canonical_json(F.col("payload")), 256).alias("key"),
+        F.sha2(json_key(F.col("payload")), 256).alias("key"),
         F.col("payload").alias("raw"))
     return ok.dropDuplicates(["key"]).select(*records.pickup_fields(F.col("raw")))
 

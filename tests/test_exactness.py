@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fareline import schemas
 from fareline.functions.geo import haversine_km
 from fareline.functions.labels import percent_label
-from fareline.functions.parse import is_one_json_value
+from fareline.functions.parse import is_json_object, json_key
 from fareline.operators import forecast, market, nearby, records
 from fareline.plans import imports, streams
+from fareline.session import accept_repeated_names
 from fareline.sources.writers import read_trips
 from fareline.streaming import counting
 
@@ -35,14 +36,34 @@ def test_percent_labels_just_below_and_at_a_half(spark):
 
 
 def test_text_after_json_or_base64_is_refused(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{}] x', '{},"end":1', '{"a":', "", None]
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{}] x', '{},"end":1', '{"a":', "", None, "[{}]", '"{}"']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    good = rows.filter(is_one_json_value(F.col("t")) & F.col("t").contains("{")).select("i").collect()
+    good = rows.filter(is_json_object(F.col("t"))).select("i").collect()
     assert [r.i for r in good] == [0, 1]
     data = spark.createDataFrame([("AAAA",), ("AAAA\n",)], "d string")
     assert [r[0] for r in data.select(records.decode_base64_text(F.col("d"))).collect()] == ["\0\0\0", None]
 
 
+def test_equal_json_values_share_a_key(spark):
+    groups = [["1", "1.0", "1e0", "10E-1", "0.1e+1"], ["0", "-0.0", "0e7"], ["-12.50", "-1.25e1"], ["0.00125", "1.25E-3"],
+              ["100", "1e2", "100.0"], ["1" + "0" * 40, "1e40", "1.0e40"],
+              ["12345678901234567890123456789012345678901"], ["12345678901234567890123456789012345678902"],
+              ['"1"'], ['"n1e0"'], ['"1e0"'], ["1e400"], ["1e401"], ['"\\" 1.0"', '"\\u0022 1.0"'], ["[1, 2.0]", "[1.0,2]"]]
+    texts = [(i, f'{{"b": {t}, "a": null}}') for i, g in enumerate(groups) for t in g]
+    texts += [(i, f'{{"a":null,"b":{g[0]}}}') for i, g in enumerate(groups)]
+    keys = spark.createDataFrame(texts, "i int, t string").select("i", json_key(F.col("t")).alias("k")).distinct().collect()
+    assert len(keys) == len({r.k for r in keys}) == len(groups) and None not in {r.k for r in keys}
+
+
+def test_objects_may_repeat_a_name(spark):
+    accept_repeated_names(spark)
+    # Made-up event for the test.
+    text = '{"pickup_longitude":"x","pickup_longitude":1,"pickup_latitude":2}'
+    row = spark.createDataFrame([(text,)], "t string").select(
+        is_json_object(F.col("t")), records.has_position(F.col("t")), json_key(F.col("t"))).first()
+    assert row[0] and row[1] and row[2].count("pickup_longitude") == 1
+
+
 def test_month_reloaded_without_valid_rows_is_emptied(spark, sf001, scratch):
     green = imports.raw(spark, sf001, "green")
     first, second = sorted(m for m in imports.loaded_months(green) if m)[:2]

@@ -18,3 +18,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql, job.__name__)
+
+
+def test_one_parse_writes_events_and_quarantine(spark, odd, scratch):
+    events = live.parse_trip_events(spark, odd, f"{scratch}/events")
+    both = spark.read.parquet(f"{scratch}/events")
+    records = live.stream_records(spark, odd).select("shard_id", "sequence_number").distinct()
+    assert events.count() + both.filter("NOT is_object").count() == records.count()
+    assert both.filter("is_object AND payload IS NOT NULL").count() == 0
