@@ -9,6 +9,7 @@ ranked pieces of each length take their places.
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 import zlib
@@ -30,6 +31,8 @@ CAPACITY = 4096
 CUTS = (CAPACITY, CAPACITY // 2, CAPACITY // 4)
 #: Lengths are rounded up to this many tokens in the programme.
 UNIT = 8
+#: Pieces up to this length are bundled, so that rounding costs them next to nothing.
+SHORT = 128
 SLICES = 256
 _CACHED_WORDS = 600_000
 
@@ -125,6 +128,20 @@ def _best_pattern(values: np.ndarray) -> np.ndarray:
     return pattern
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination; numpy's own inverse can wait for ever on its threads beside a running JVM."""
+    n = len(matrix)
+    rows = np.hstack([matrix.astype(float), np.eye(n)])
+    for i in range(n):
+        pivot = i + int(np.abs(rows[i:, i]).argmax())
+        rows[[i, pivot]] = rows[[pivot, i]]
+        rows[i] /= rows[i, i]
+        factors = rows[:, i].copy()
+        factors[i] = 0
+        rows -= np.outer(factors, rows[i])
+    return rows[:, n:]
+
+
 def _relaxed_patterns(demand: np.ndarray, passes: int = 4000, tolerance: float = 0.002) -> list[tuple[np.ndarray, float]]:
     """Patterns and how often each is used in the linear programme's solution.
 
@@ -134,11 +151,13 @@ def _relaxed_patterns(demand: np.ndarray, passes: int = 4000, tolerance: float =
     patterns = np.zeros((len(sizes), room), dtype=int)
     patterns[range(len(sizes)), sizes] = room // (sizes + 1)
     inverse = np.diag(1.0 / patterns[range(len(sizes)), sizes])
-    used = inverse @ demand[sizes]
+    # Slightly uneven demand: without ties, the programme can't return to patterns it has left.
+    wanted = demand[sizes] + np.random.default_rng(0).random(len(sizes)) * 1e-3
+    used = inverse @ wanted
     for turn in range(passes):
         prices = np.zeros(room)
         prices[sizes] = np.maximum(inverse.sum(axis=0), 0)
-        column = _best_pattern(prices)
+        column = _best_pattern(prices) * (prices > 0)  # room without value stays free
         if prices @ column < 1 + tolerance:
             break
         change = inverse @ column[sizes]
@@ -148,12 +167,12 @@ def _relaxed_patterns(demand: np.ndarray, passes: int = 4000, tolerance: float =
             break
         patterns[out] = column
         if turn % 200 == 199:
-            inverse = np.linalg.inv(patterns[:, sizes].T)
+            inverse = _inverse(patterns[:, sizes].T)
         else:
             row = inverse[out] / change[out]
             inverse -= np.outer(change, row)
             inverse[out] = row
-        used = np.maximum(inverse @ demand[sizes], 0)
+        used = np.maximum(inverse @ wanted, 0)
     return list(zip(patterns, used))
 
 
@@ -165,7 +184,7 @@ def plan_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     left, plan = demand.astype(int).copy(), []
     if demand.any():
         for pattern, times in _relaxed_patterns(demand):
-            times = int(times + 1e-6)
+            times = int(times + 0.01)
             if pattern.any():
                 times = min(times, int((left[pattern > 0] // pattern[pattern > 0]).min()))
             if times > 0 and pattern.any():
@@ -182,18 +201,38 @@ def plan_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     return plan + [(p, 1) for group in spaces for p in group]
 
 
+def bundle_pieces(counts: dict[int, int]) -> tuple[np.ndarray, dict[int, list[tuple[int, int, int, int]]]]:
+    """Items to pack by size in units, and which pieces each item holds.
+
+    ``counts``: pieces by length; those above SHORT by their length rounded up.  Equal short
+    pieces share an item that is whole units long; enough stay single to fill gaps that
+    are smaller than a bundle.  Returns, for each length, rows of (first piece, pieces an
+    item, size, first item).
+    """
+    demand, layout = np.zeros(CAPACITY // UNIT, dtype=int), {}
+    for length, n in sorted(counts.items()):
+        together = UNIT // math.gcd(length, UNIT) if length <= SHORT else 1
+        bundles = (n - math.ceil(n * length * together / CAPACITY)) // together if together > 1 else 0
+        parts = layout[length] = []
+        for first, per_item, items in ((0, together, bundles), (bundles * together, 1, n - bundles * together)):
+            if items:
+                size = -(-length * per_item // UNIT)
+                parts.append((first, per_item, size, int(demand[size - 1])))
+                demand[size - 1] += items
+    return demand, layout
+
+
 def pack_pieces(pieces: DataFrame) -> DataFrame:
     """Adds sequence_id and offset to pieces of at most CAPACITY tokens.
 
     Only the histogram of lengths reaches the driver.  Ranks within a length come from
     counts of slices of ids, so a length shared by a third of all pieces is spread out.
     """
-    cells = pieces.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int")).withColumn(
+    rounded = F.when(F.col("length") <= SHORT, F.col("length")).otherwise(F.ceil(F.col("length") / UNIT) * UNIT)
+    cells = pieces.withColumn("_size", rounded.cast("int")).withColumn(
         "_slice", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SLICES)))
     counts = cells.groupBy("_size", "_slice").agg(F.count("*").alias("_n"))
-    demand = np.zeros(CAPACITY // UNIT, dtype=int)
-    for size, n in counts.groupBy("_size").agg(F.sum("_n")).collect():
-        demand[size - 1] = n
+    demand, layout = bundle_pieces(dict(map(tuple, counts.groupBy("_size").agg(F.sum("_n")).collect())))
     places: dict[int, list[tuple[int, int, int]]] = {}
     filled, first_id = np.zeros(len(demand), dtype=int), 0
     for pattern, times in plan_patterns(demand):
@@ -204,13 +243,15 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     tables = {s: np.array(rows) for s, rows in places.items()}
 
     @F.pandas_udf("long")
-    def sequence(sizes: pd.Series, ranks: pd.Series) -> pd.Series:
-        out = np.zeros(len(sizes), dtype=np.int64)
-        for size in sizes.unique():
-            mine = (sizes == size).to_numpy()
-            rank, table = ranks[mine].to_numpy(), tables[size]
-            start, first, times = table[np.searchsorted(table[:, 0], rank, side="right") - 1].T
-            out[mine] = first + (rank - start) % times
+    def sequence(lengths: pd.Series, ranks: pd.Series) -> pd.Series:
+        out, all_ranks = np.zeros(len(lengths), dtype=np.int64), ranks.to_numpy()
+        for length in lengths.unique():
+            mine = (lengths == length).to_numpy()
+            for first_piece, per_item, size, first_item in layout[length]:
+                part = mine & (all_ranks >= first_piece)  # the next part overwrites its own
+                item, table = first_item + (all_ranks[part] - first_piece) // per_item, tables[size]
+                start, first, times = table[np.searchsorted(table[:, 0], item, side="right") - 1].T
+                out[part] = first + (item - start) % times
         return pd.Series(out)
 
     before = Window.partitionBy("_size").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -103,10 +103,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     found = stored(fingerprints.edited_fingerprints(read_documents(spark, root)), "fingerprints")
     asked = found.filter(F.col("doc_id") % 100 == 0)
     near = fingerprints.near_fingerprints(found.select("fingerprint"), asked.select("fingerprint"), radius=3)
-    counts = asked.select("doc_id", "fingerprint").join(
+    counts = asked.select("doc_id", "fingerprint").distinct().join(
         near.groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near")), "fingerprint")
     own = F.col("fingerprint")
-    return found.join(counts.select("doc_id", "n_near"), "doc_id", "left").select(
+    return found.join(counts, ["doc_id", "fingerprint"], "left").select(
         "doc_id", "n_chars", "edited_sha256", _hex("fingerprint").alias("fingerprint"),
         _hex("edited_fingerprint").alias("edited_fingerprint"),
         fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
