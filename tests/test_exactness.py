@@ -28,6 +28,17 @@ def test_nearby_join_across_the_date_line_by_both_joins(spark):
         assert {(r.driver_id, r.raw) for r in found} == want and len(found) == len(want) > 50
 
 
+def test_written_pairs_hold_each_event_once(spark, tmp_path):
+    random.seed(3)
+    # Made-up events of 500 random letters, all in reach of every driver.
+    texts = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=500)) for _ in range(6000)]
+    pickups = spark.createDataFrame([(0.0, 0.0, x) for x in texts], "lon double, lat double, raw string").coalesce(1)
+    drivers = spark.createDataFrame([(i, 0.0, 0.0) for i in range(60)], "driver_id long, driver_lon double, driver_lat double")
+    nearby.nearby_join(drivers, pickups, 10).write.parquet(str(tmp_path / "pairs"))
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == 360_000
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1.2 * 500 * 6000
+
+
 def test_percent_labels_just_below_and_at_a_half(spark):
     rows = spark.createDataFrame([(10000, 2000001), (10000, 2000000), (-10000, 2000001), (-10000, 2000000), (1, 0)],
                                  "n long, d long")
