@@ -28,6 +28,25 @@ def test_nearby_join_across_the_date_line_by_both_joins(spark):
         assert {(r.driver_id, r.raw) for r in found} == want and len(found) == len(want) > 50
 
 
+def test_driver_view_of_a_crowded_place(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "DRIVERS_A_BLOCK", 4)
+    random.seed(2)
+    near = lambda: (random.choice([-1, 1]) * random.uniform(179.8, 180), random.uniform(-0.2, 0.2))
+    drivers = spark.createDataFrame([*((i, *near()) for i in range(40)), (99, 10.0, 10.0), (None, 180.0, 0.0)],
+                                    "driver_id long, driver_lon double, driver_lat double")
+    pickups = spark.createDataFrame([*((*near(), str(i)) for i in range(200)), (None, None, "x")],
+                                    "lon double, lat double, raw string")
+    pairs = nearby.nearby_join(drivers, pickups, 10).filter("driver_id is not null").collect()
+    want = {i: [] for i in [*range(40), 99, None]}
+    for r in sorted(pairs, key=lambda r: (r.distance, r.lon, r.lat)):
+        want[r.driver_id].append([r.lon, r.lat])
+    view = nearby.driver_view(nearby.nearby_join(drivers, pickups, 10, by_driver=True))
+    found = view.collect()
+    assert len(found) == 42 and len(pairs) > 200
+    assert {r.driver_id: [f.geometry.coordinates for f in r.features] for r in found} == want
+    assert all(r.trips_nearby == len(r.features) for r in found)
+
+
 def test_written_pairs_hold_each_event_once(spark, tmp_path):
     random.seed(3)
     # Made-up events of 500 random letters, all in reach of every driver.

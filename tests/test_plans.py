@@ -37,6 +37,11 @@ def test_dimensions_are_broadcast(spark, sf0001, job):
     assert "BroadcastHashJoin" in plan(job(spark, sf0001))
 
 
+def test_driver_view_shuffles_no_pairs(spark, sf0001):
+    p = plan(records.driver_nearby_view(spark, sf0001))
+    assert "SortMergeJoin" in p and "Exchange" not in p[:p.index("ASIN")]
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     df = analysis.jfk_hourly_pickups_fhv(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
