@@ -9,7 +9,7 @@ written (partition-pruned read), not by recomputing the normalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import schemas
@@ -48,8 +48,9 @@ def import_feed(spark: SparkSession, feed: str, feed_raw: DataFrame, trips_root:
     else:
         months = loaded_months(rows)
     trips = normalize.normalize_feed(rows, feed)
-    write_trips(trips, trips_root)
-    kept = {r[0] for r in trips.select("source_month").distinct().collect()}
+    seen = Observation()  # the months that have trips, noted while these are written
+    write_trips(trips.observe(seen, F.collect_set(F.struct("source_month")).alias("months")), trips_root)
+    kept = set() if trips.isEmpty() else {r[0] for r in seen.get["months"]}
     clear_months(spark, trips_root, feed, [m for m in months if m not in kept], schemas.CANONICAL_TRIPS)
     written = read_trips(spark, trips_root).filter(F.col("cab_type") == feed)
     daily = rollups.daily_rollup_by_load(written.filter(_in_months(F.col("source_month"), months)))
