daily_by_location: do not cast blank text to whole numbers

Symptom: building the daily rollup that daily_by_location reads costs CPU time for every FHV trip without a zone, far more than for a trip with one.
Evidence: the cast of a blank field raises and catches an error inside Spark; on FHV trips of which 12% have a blank zone, parsing the zone took about as long as parsing the pickup time.
Fix: parse_whole gives NULL for blank text without casting it; all other text is cast as before, and the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 472 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2480 -> 1587 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 596 -> 406 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -44,9 +44,11 @@ def parse_whole(c: Column, type_name: str) -> Column:
     """A whole number written as text that fits ``type_name``, else NULL.
 
     An integral cast accepts only an optional sign and ASCII digits, so
-    ``1.0``, ``1e2`` or ``NA`` give NULL.
+    ``1.0``, ``1e2`` or ``NA`` give NULL.  Blank text is not cast: a failed cast
+    raises and catches an error for every row, and feeds leave many fields blank.
     """
-    return strip(c).try_cast(type_name)
+    t = strip(c)
+    return F.when(t != "", t.try_cast(type_name))
 
 
 def source_month(source_file: Column) -> Column:

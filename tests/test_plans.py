@@ -1,7 +1,9 @@
 """Physical-plan checks: the joins and the evaluation stay where they should."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fareline.functions.parse import parse_whole
 from fareline.plans import analysis, dashboards, explore, geo, live, records, trips
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -48,3 +50,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     schemas = [line for line in text.split("\n") if "fhv_trips_raw" in line]
     assert schemas and all("source_file" not in line for line in schemas)
     assert all("pickup_date" in line for line in schemas)
+
+
+def test_blank_whole_numbers_are_not_cast(spark):
+    texts = [None, "", " \t", "NA", "1.0", "+7", " 12\n", "999999999999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole(F.col("t"), "int").alias("n"))
+    assert [r.n for r in df.collect()] == [None, None, None, None, None, 7, 12, None]
+    p = plan(df)
+    assert "CASE WHEN" in p and p.index("CASE WHEN") < p.index("try_cast")
