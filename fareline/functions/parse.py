borough_totals: search a file's name for its month once per row

Symptom: building the daily rollup that borough_totals reads spends much of its CPU time on finding each trip's source month.
Evidence: the plan holds the regular expression twice, once to test for a match and once to return it, and both run for every row.
Fix: source_month uses regexp_substr, which searches once and gives NULL where nothing matches; the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 467 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2524 -> 1912 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 592 -> 515 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -53,8 +53,7 @@ def parse_whole(c: Column, type_name: str) -> Column:
 
 def source_month(source_file: Column) -> Column:
     """The ``YYYY-MM`` a monthly feed file is named for."""
-    m = F.regexp_extract(source_file, MONTH_IN_NAME, 1)
-    return F.when(m != "", m)
+    return F.regexp_substr(source_file, F.lit(MONTH_IN_NAME))
 
 
 def is_json_object(text: Column) -> Column:

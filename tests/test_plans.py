@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.functions.parse import parse_whole
+from fareline.functions.parse import parse_whole, source_month
 from fareline.plans import analysis, dashboards, explore, geo, live, records, trips
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -58,3 +58,10 @@ def test_blank_whole_numbers_are_not_cast(spark):
     assert [r.n for r in df.collect()] == [None, None, None, None, None, 7, 12, None]
     p = plan(df)
     assert "CASE WHEN" in p and p.index("CASE WHEN") < p.index("try_cast")
+
+
+def test_file_name_is_searched_once_for_its_month(spark):
+    names = [None, "", "notes.csv", "fhv_tripdata_2016-01.csv", "2017-02_to_2017-03.csv"]
+    df = spark.createDataFrame([(n,) for n in names], "name string").select(source_month(F.col("name")).alias("m"))
+    assert [r.m for r in df.collect()] == [None, None, None, "2016-01", "2017-02"]
+    assert plan(df).count("regexp_extract(") == 1
